@@ -136,6 +136,20 @@ OUTCOMES = ["blank", "malformed", "health", "unmatched", "discovery", "other_typ
             "invalid_sample", "stored"]
 
 
+def matched_reply_seqs(decoded: DataFrame, requests: DataFrame, match_window_ms: int | None = None) -> DataFrame:
+    """reply_seq of decoded deliveries whose requestID was issued (within the window when given)."""
+    req = issued(requests).select("request_id", "sent_at")
+    d = decoded.filter(F.col("request_id").isNotNull()).select("reply_seq", "request_id", "received_at")
+    if match_window_ms is None:
+        hits = d.join(req.select("request_id"), "request_id", "left_semi")
+    else:
+        within = ((F.col("d.request_id") == F.col("r.request_id"))
+                  & (F.col("r.sent_at") <= F.col("d.received_at"))
+                  & (F.col("d.received_at") <= F.col("r.sent_at") + F.lit(match_window_ms)))
+        hits = d.alias("d").join(req.alias("r"), within, "left_semi")
+    return hits.select("reply_seq").withColumn("_issued", F.lit(True))
+
+
 def classify(replies: DataFrame, requests: DataFrame, match_window_ms: int | None = None) -> DataFrame:
     """One outcome per delivery: what ingest does with it, first rule that applies.
 
@@ -143,18 +157,17 @@ def classify(replies: DataFrame, requests: DataFrame, match_window_ms: int | Non
     sent at most that long before it was received (and not after it).
     """
     d = decode(replies)
-    req = issued(requests).select("request_id", "sent_at")
-    if match_window_ms is None:
-        hits = req.select("request_id").withColumn("_issued", F.lit(True))
-        matched = d.join(hits, "request_id", "left")
-    else:
-        within = ((F.col("d.request_id") == F.col("r.request_id"))
-                  & (F.col("r.sent_at") <= F.col("d.received_at"))
-                  & (F.col("d.received_at") <= F.col("r.sent_at") + F.lit(match_window_ms)))
-        hits = (d.select("reply_seq", "request_id", "received_at").alias("d")
-                .join(req.alias("r"), within, "left_semi")
-                .select("reply_seq").withColumn("_issued", F.lit(True)))
-        matched = d.join(hits, "reply_seq", "left")
+    return outcomes(d, matched_reply_seqs(d, requests, match_window_ms))
+
+
+def classify_with_matches(replies: DataFrame, hits: DataFrame) -> DataFrame:
+    """Outcomes of deliveries given the reply_seq values known to match a request."""
+    return outcomes(decode(replies), hits.select("reply_seq").distinct().withColumn("_issued", F.lit(True)))
+
+
+def outcomes(d: DataFrame, hits: DataFrame) -> DataFrame:
+    """Outcome, monitor id, payload and fetch time of decoded deliveries ``d``."""
+    matched = d.join(hits, "reply_seq", "left")
     is_matched = F.coalesce(F.col("_issued"), F.lit(False))
     rtype = F.lower(F.col("request_type"))
     pl = payload(F.col("status"))
