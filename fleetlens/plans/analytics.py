@@ -86,3 +86,18 @@ def materialize_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     path = os.path.join(output_dir(spark, "materialize_metrics"), "samples")
     ru.write_typed_samples(ru.typed_samples(table(spark, base_dir, "systemdata")), path)
     return spark.read.parquet(path).select(*ru.MATERIALIZED_COLUMNS)
+
+
+def cpu_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    from fleetlens.operators.insights import cpu_anomaly_scores as score
+    return score(table(spark, base_dir, "systemdata"))
+
+
+def memory_exhaustion_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    from fleetlens.operators.insights import memory_exhaustion_forecast as forecast
+    return forecast(table(spark, base_dir, "systemdata"))
+
+
+def monitor_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    from fleetlens.operators.insights import monitor_clusters as clusters
+    return clusters(table(spark, base_dir, "systemdata"))
