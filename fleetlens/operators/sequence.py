@@ -17,6 +17,12 @@ busy monitor can hold a large share of all samples. Instead:
 4. That table is joined back on ``(key, segment)``; the large side is
    already partitioned on those columns, so only the small side moves.
 
+The segmented rows are written once as a Parquet table under the session's
+checkpoint folder and read back: both the summary and the join read the
+same segments (one range sampling, one parse of the input), and a lost
+executor recovers from the written files instead of recomputing the
+upstream plan.
+
 The result equals the plain window over the whole key.
 """
 
@@ -27,6 +33,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.session import output_dir
+
 SEGMENT = "_segment"
 LOCAL_RANK = "_local_rank"
 POSITION = "_position"
@@ -60,6 +68,10 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[Column],
         local = local.withColumn(f"_lag_{c}", F.lag(c).over(w))
     for f in count_flags:
         local = local.withColumn(f"_run_{f}", F.sum(F.col(f).cast("long")).over(running))
+    spark = df.sparkSession
+    cut = output_dir(spark, "ordered-scan")
+    local.write.mode("overwrite").parquet(cut)
+    local = spark.read.parquet(cut)
 
     tail_aggs = [F.count(F.lit(1)).alias("_n")]
     if lag_columns:
