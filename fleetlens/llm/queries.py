@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import contamination, languages, licenses, pieces, token_counts, toxicity
+from fleetlens.llm import (
+    chats,
+    contamination,
+    languages,
+    licenses,
+    near_texts,
+    near_vectors,
+    passages,
+    pieces,
+    token_counts,
+    toxicity,
+)
 from fleetlens.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -92,3 +103,23 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = table(spark, base_dir, "documents")
     named = languages.identify_languages(docs, docs.where(~held_out()))
     return named.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def near_duplicate_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their runs of four words."""
+    return near_texts.link_texts(table(spark, base_dir, "documents"), size=4, similarity=0.8)
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.98."""
+    return near_vectors.link_vectors(table(spark, base_dir, "embeddings"), least_cosine=0.98)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return passages.shared_passages(table(spark, base_dir, "documents"))
+
+
+def training_chats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conversations as training text, without snapshots of longer ones."""
+    return chats.format_chats(table(spark, base_dir, "conversations"))

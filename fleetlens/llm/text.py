@@ -112,7 +112,8 @@ def without_spans(text: str, spans: Iterable[tuple[int, int]]) -> str:
     raw = text.encode("utf-8")
     starts = [m.start() for m in WORD.finditer(raw.lower())] + [len(raw)]
     kept, at = [], 0
-    for first, end in sorted(spans):
+    for first, end in sorted(map(tuple, spans)):
+        first, end = min(first, len(starts) - 1), min(end, len(starts) - 1)
         if starts[end] > at:
             kept.append(raw[at:max(at, starts[first])])
             at = starts[end]
