@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.storage import saved
 from fleetlens.llm.text import Fingerprints, portions, shingles, without_spans, words
 
 SEED = 5  # words in a seed
-SPREAD = 16  # of so many seeds in a row, the smallest is kept
+SPREAD = 12  # of so many seeds in a row, the smallest is kept
 GAP_COST = 0.1  # of a word between two seeds, on either side; a seed earns its length
-MARGIN = SEED + SPREAD  # words beyond a chain in which its passage can end
+MARGIN = 60  # words beyond a chain that are compared too
 PASSAGES = ("doc_id bigint, first_word int, end_word int, source_id bigint, source_first int, source_end int, "
             "similarity double")
 
@@ -40,13 +41,12 @@ def pick_seeds(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at[new], found[new]
 
 
-def find_seeds(docs: DataFrame) -> DataFrame:
-    """``seed, doc_id, at, first``: the seeds of all texts; ``first`` marks a seed's first place in a text."""
+def find_seeds(texts: DataFrame) -> DataFrame:
+    """``seed, doc_id, at, first`` of ``doc_id, words``; ``first`` marks a seed's first place in a text."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prints = Fingerprints()
-        for batch in portions(batches):
-            found = [pick_seeds(prints.of(words(t.as_py()))) for t in batch.column("text")]
+        for batch in portions(batches, "words"):
+            found = [pick_seeds(np.frombuffer(w.as_py(), np.uint16).astype(np.uint64)) for w in batch.column("words")]
             first = []
             for at, seeds in found:
                 first.append(np.zeros(len(at), bool))
@@ -57,7 +57,7 @@ def find_seeds(docs: DataFrame) -> DataFrame:
                  pa.array(np.concatenate([a for a, _ in found]).astype(np.int32)), pa.array(np.concatenate(first))],
                 ["seed", "doc_id", "at", "first"])
 
-    return docs.mapInArrow(find, "seed bigint, doc_id bigint, at int, first boolean")
+    return texts.mapInArrow(find, "seed bigint, doc_id bigint, at int, first boolean")
 
 
 def chains(at: np.ndarray, source: np.ndarray) -> list[list[int]]:
@@ -134,12 +134,11 @@ def align(a: np.ndarray, b: np.ndarray, at: np.ndarray, source: np.ndarray, simi
     """Passages of ``a`` along a chain of seeds that it shares with ``b``: first word, end, share of equal words."""
     hit = np.zeros(len(a), bool)
     size = min(at[0], source[0])
-    hit[at[0] - size:at[0]] = np.logical_and.accumulate(
-        (a[at[0] - size:at[0]] == b[source[0] - size:source[0]])[::-1])[::-1]
+    hit[at[0] - size:at[0]] = a[at[0] - size:at[0]] == b[source[0] - size:source[0]]
     for k in range(len(at) - 1):
         hit[at[k]:at[k + 1]] = common_words(a[at[k]:at[k + 1]], b[source[k]:source[k + 1]])
     size = min(len(a) - at[-1], len(b) - source[-1])
-    hit[at[-1]:at[-1] + size] = np.logical_and.accumulate(a[at[-1]:at[-1] + size] == b[source[-1]:source[-1] + size])
+    hit[at[-1]:at[-1] + size] = a[at[-1]:at[-1] + size] == b[source[-1]:source[-1] + size]
     # Parts where equal words outweigh the others at the wanted similarity.
     out, start, total, best, end = [], 0, 0.0, 0.0, 0
     for k, same in enumerate((*hit.tolist(), None)):
@@ -154,7 +153,7 @@ def align(a: np.ndarray, b: np.ndarray, at: np.ndarray, source: np.ndarray, simi
 
 
 def short_words(docs: DataFrame) -> DataFrame:
-    """``doc_id, words``: two bytes of each word's hash; enough to compare two given passages."""
+    """``doc_id, words``: two bytes of each word's hash. Runs of words differ in them almost surely."""
 
     def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints = Fingerprints()
@@ -165,9 +164,9 @@ def short_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(shorten, "doc_id bigint, words binary")
 
 
-def chain_seeds(docs: DataFrame, least_words: int) -> DataFrame:
+def chain_seeds(texts: DataFrame, least_words: int) -> DataFrame:
     """``doc_id, source_id`` and the places of chained seeds in both, for passages that may be long enough."""
-    seeds = find_seeds(docs)
+    seeds = find_seeds(texts)
     shared = (seeds.groupBy("seed").agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"),
         F.min_by("at", F.when(F.col("first"), F.col("doc_id"))).alias("source_at")).where("source_id < last").drop("last"))
@@ -200,23 +199,25 @@ def shared_passages(docs: DataFrame, least_words: int = 50, similarity: float =
     """Find passages of whole texts that stand in a document with a smaller id too.
 
     A passage has at least ``least_words`` words, of which the share ``similarity``
-    also stands, in order, in the source. Returns ``doc_id, first_word, end_word,
+    also stands, in order, in the source. It is found for sure if 27 words in a row
+    are the same, and usually with shorter runs. Returns ``doc_id, first_word, end_word,
     source_id, source_first, source_end, similarity`` (the source's places are those
     of the chain). The first document with a passage has no row for it, so removing
     what is returned keeps every passage once. Rows without text or id have none.
     """
-    docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    texts = saved(short_words(docs.select("doc_id", "text").where("doc_id is not null and text is not null")),
+                  "short-words")
 
     def with_words(chained: DataFrame, key: str, places: str, name: str) -> DataFrame:
         """Add the words around the chain from the document that ``key`` names, and where they begin."""
         low = F.greatest(F.lit(0), F.element_at(places, 1) - MARGIN)
         high = F.element_at(places, -1) + SEED + MARGIN
-        return (chained.join(short_words(docs).withColumnRenamed("doc_id", key), key)
+        return (chained.join(texts.withColumnRenamed("doc_id", key), key)
                 .withColumns({"low": low, "high": high})
                 .withColumns({name: F.expr("substring(words, 1 + 2 * low, 2 * (high - low))"), f"{name}_low": F.col("low")})
                 .drop("low", "high", "words"))
 
-    both = with_words(with_words(chain_seeds(docs, least_words), "source_id", "source_at", "b"), "doc_id", "at", "a")
+    both = with_words(with_words(chain_seeds(texts, least_words), "source_id", "source_at", "b"), "doc_id", "at", "a")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
