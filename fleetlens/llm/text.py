@@ -13,7 +13,7 @@ import xxhash
 # ASCII letters and digits and everything beyond ASCII, on lower-cased UTF-8.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 17
 
 
 def lowered(text: str | None) -> bytes:
@@ -86,7 +86,7 @@ def offsets(lengths: Iterable[int]) -> np.ndarray:
 
 
 def portions(batches: Iterable[pa.RecordBatch], column: str = "text",
-             most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+             most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Split Arrow batches so that each holds a few megabytes of text.
 
     A longer text makes a portion of its own; it is never cut.
