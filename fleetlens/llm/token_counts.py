@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetlens.llm.text import CACHED_WORDS, portions
+from fleetlens.llm.text import portions
 
 FREQUENT = 20_000  # pre-tokens in the table that all workers get
 TRACKED = 50_000  # counters of a sketch
 FAN_IN = 64  # groups of tasks whose sketches are merged first
+CACHED = 1 << 19  # pre-tokens that a worker keeps
 BLANKS = "[ \\n]+"
 
 
@@ -33,7 +34,7 @@ def frequent_pretokens(docs: DataFrame, most: int = FREQUENT, tracked: int = TRA
     pretoken = F.explode(F.split("text", BLANKS)).alias("pretoken")
     sketches = (docs.select(pretoken, F.pmod(F.spark_partition_id(), F.lit(FAN_IN)).alias("part"))
                 .groupBy("part").agg(F.expr(f"approx_top_k_accumulate(pretoken, {tracked})").alias("sketch")))
-    top = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    top = sketches.groupBy(F.lit(1)).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
     rows = top.select(F.expr(f"inline(approx_top_k_estimate(sketch, {most}))")).select("item").collect()
     return [r.item for r in rows if r.item]
 
@@ -47,7 +48,7 @@ class PretokenLengths(dict):
 
     def add(self, pretokens: set[str]) -> None:
         """Encode those that neither table has yet."""
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= CACHED:
             self.clear()
         if not self:
             self.update(self.frequent)
