@@ -49,8 +49,9 @@ def integer_value(value: Column) -> Column:
 
 
 def is_json_object_text(text: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one JSON object with nothing after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
 
 
 def is_nonempty_object_text(text: Column) -> Column:

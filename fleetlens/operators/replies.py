@@ -29,7 +29,16 @@ def _blank(raw: Column) -> Column:
 
 
 def decode(replies: DataFrame) -> DataFrame:
-    """Decode every delivery; keeps all rows and adds envelope columns.
+    """Decode every delivery once.
+
+    Copies are removed after decoding, so only the decoded columns that a query
+    uses are shuffled, never the raw text.
+    """
+    return deliveries(decode_rows(replies))
+
+
+def decode_rows(replies: DataFrame, *also: str) -> DataFrame:
+    """Envelope columns of every row, with its ``reply_seq``, ``received_at`` and the columns ``also``.
 
     Added columns: ``blank``, ``decoded``, ``request_id``, ``status``,
     ``request_type``, ``monitor_id`` (JSON integer within 64 bits),
@@ -37,12 +46,12 @@ def decode(replies: DataFrame) -> DataFrame:
     """
     outer = F.try_parse_json(F.col("raw"))
     content = F.when(F.schema_of_variant(outer) == F.lit("STRING"), F.try_variant_get(outer, "$", "string"))
-    df = deliveries(replies).withColumn("_content", content)
+    df = replies.withColumn("_content", content)
     df = df.withColumn("_env", jf.parse_fields(F.col("_content"), ENVELOPE_FIELDS, ["result", "errors"]))
     env = F.col("_env")
     mid = env["monitor_id"]
     return df.select(
-        "reply_seq", "raw", "received_at",
+        "reply_seq", "received_at", *also,
         _blank(F.col("raw")).alias("blank"),
         (F.col("_content").isNotNull() & jf.is_json_object_text(F.col("_content"))).alias("decoded"),
         jf.string_value(env["requestID"]).alias("request_id"),
@@ -50,8 +59,14 @@ def decode(replies: DataFrame) -> DataFrame:
         jf.string_value(env["RequestType"]).alias("request_type"),
         jf.integer_value(mid).alias("monitor_id"),
         (~jf.is_json_null_or_absent(mid)).alias("monitor_id_present"),
-        F.when(jf.is_json_object_text(env["result"]), env["result"]).alias("result"),
-        F.when(jf.is_json_object_text(env["errors"]), env["errors"]).alias("errors"))
+        _object_text(F.col("_content"), env, "result").alias("result"),
+        _object_text(F.col("_content"), env, "errors").alias("errors"))
+
+
+def _object_text(content: Column, env: Column, field: str) -> Column:
+    """JSON text of a field that holds an object; a string with such text inside is none."""
+    kind = F.from_json(content, f"`{field}` STRUCT<`_`: STRING>")[field]
+    return F.when(kind.isNotNull() & jf.is_json_object_text(env[field]), env[field])
 
 
 def decode_replies(replies: DataFrame) -> DataFrame:

@@ -33,8 +33,7 @@ def _candidate_stream(spark: SparkSession, source: str) -> DataFrame:
     reps = read_stream(spark, "replies", source, max_files_per_trigger=1)
     reps = reps.filter(F.col("received_at").isNotNull()).withColumn("received_ts", F.timestamp_millis("received_at"))
     reps = reps.withWatermark("received_ts", LATENESS).dropDuplicatesWithinWatermark(["reply_seq"])
-    d = rp.decode(reps)
-    d = d.withColumn("received_ts", F.timestamp_millis("received_at"))
+    d = rp.decode_rows(reps, "received_ts")
     return d.filter(F.col("decoded") & F.col("status").isNotNull() & (F.col("status") != F.lit(rp.HEALTH_STATUS)))
 
 
