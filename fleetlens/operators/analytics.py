@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import keys as keyfn
 from fleetlens.functions import metrics as mx
 from fleetlens.functions.timefmt import utc_day, utc_text
-from fleetlens.operators.sequence import POSITION, ordered_scan, sample_order
+from fleetlens.operators.sequence import POSITION, SAMPLE_ORDER, ordered_scan, sample_segment
 
 CPU = "current_cpu_usage"
 DEC = mx.PERCENT
@@ -46,7 +46,7 @@ def cpu_sequence(samples: DataFrame, columns: list[str] | None = None) -> DataFr
     wanted = list(dict.fromkeys([CPU] + (columns or [])))
     typed = mx.with_metrics(samples.select("id", "monitor_id", "fetched_at", "system_info"), columns=wanted)
     typed = typed.drop("system_info")
-    return ordered_scan(typed, "monitor_id", sample_order(), lag_columns=[CPU])
+    return ordered_scan(typed, "monitor_id", SAMPLE_ORDER, sample_segment(), lag_columns=[CPU])
 
 
 def cpu_deltas(samples: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def top_cpu_spikes(samples: DataFrame, k: int = 5) -> DataFrame:
         .filter(mx.has_key(F.col("system_info"), "SystemCPUPercent"))
     typed = mx.with_metrics(base, columns=["system_name", CPU]).drop("system_info")
     typed = typed.withColumn(CPU, F.coalesce(F.col(CPU), F.lit(0).cast(DEC)))
-    seq = ordered_scan(typed, "monitor_id", sample_order(), lag_columns=[CPU])
+    seq = ordered_scan(typed, "monitor_id", SAMPLE_ORDER, sample_segment(), lag_columns=[CPU])
     prev = F.coalesce(F.col(f"prev_{CPU}"), F.lit(0).cast(DEC))
     scored = seq.select("id", "system_name", CPU, prev.alias("previous_cpu_usage"),
                         (F.col(CPU) - prev).cast(DEC).alias("cpu_spike"), "fetched_at")
@@ -123,7 +123,7 @@ def memory_pressure_episodes(samples: DataFrame) -> DataFrame:
         "id", "monitor_id", "fetched_at",
         F.coalesce(mx.memory_pressure_condition(F.col(cols[0]), F.col(cols[1]), F.col(cols[2])),
                    F.lit(False)).alias("pressure"))
-    seq = ordered_scan(flagged, "monitor_id", sample_order(), count_flags=["pressure"])
+    seq = ordered_scan(flagged, "monitor_id", SAMPLE_ORDER, sample_segment(), count_flags=["pressure"])
     runs = seq.filter("pressure").withColumn("_run", F.col(POSITION) - F.col("cum_pressure"))
     return (runs.groupBy("monitor_id", "_run")
             .agg(F.min_by("id", POSITION).alias("first_id"), F.max_by("id", POSITION).alias("last_id"),

@@ -5,23 +5,15 @@ consecutive samples") are window functions over ``PARTITION BY monitor_id``.
 A plain window sends every row of one monitor to one task, and a single
 busy monitor can hold a large share of all samples. Instead:
 
-1. Rows are range-partitioned on ``(key, order...)``. The sampled range
-   bounds split a busy key over many partitions, and each key's rows land in
-   a contiguous run of partitions, in order. The partition index becomes the
-   segment number.
+1. The caller names a segment: a span of time or a block of ids that follows
+   the order. It is computed from the row alone, so nothing is sampled.
 2. Window functions run per ``(key, segment)``, which is balanced.
 3. A small table with one row per ``(key, segment)`` (its row count, last
-   row and sums) is scanned per key in segment order to carry values across
-   segment boundaries: the previous segment's last row and the number of
-   rows and flagged rows before the segment.
-4. That table is joined back on ``(key, segment)``; the large side is
-   already partitioned on those columns, so only the small side moves.
-
-The segmented rows are written once as a Parquet table under the session's
-checkpoint folder and read back: both the summary and the join read the
-same segments (one range sampling, one parse of the input), and a lost
-executor recovers from the written files instead of recomputing the
-upstream plan.
+   row and sums), aggregated before its shuffle, is scanned per key to carry
+   values across segment boundaries: the last row before the segment and the
+   number of rows and flagged rows before it.
+4. That table is joined back. The rows already lie partitioned by segment, so
+   they are shuffled once in all.
 
 The result equals the plain window over the whole key.
 """
@@ -33,16 +25,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.session import output_dir
-
 SEGMENT = "_segment"
 LOCAL_RANK = "_local_rank"
 POSITION = "_position"
 
+# One segment of a monitor's samples: an hour, or a block of ids for samples without a time.
+SEGMENT_MS = 3_600_000
+ID_BLOCK = 100_000
+
 
-def ordered_scan(df: DataFrame, key: str, order: Sequence[Column],
-                 lag_columns: Sequence[str] = (), count_flags: Sequence[str] = (),
-                 num_segments: int | None = None) -> DataFrame:
+def ordered_scan(df: DataFrame, key: str, order: Sequence[str], segment: Column,
+                 lag_columns: Sequence[str] = (), count_flags: Sequence[str] = ()) -> DataFrame:
     """Add per-key sequence columns to ``df``.
 
     For each name ``c`` in ``lag_columns`` adds ``prev_<c>``: the value of
@@ -51,58 +44,58 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[Column],
     its key. For each boolean column ``f`` in ``count_flags`` adds
     ``cum_<f>``: how many rows up to and including this one have ``f`` true.
 
-    ``order`` must be a total order within a key (end it with a unique
-    column) so that results do not depend on partitioning.
+    ``order`` names columns, ascending with nulls last. It must be a total order
+    within a key (end it with a unique column) so that results do not depend on
+    partitioning. ``segment`` is never null and never falls along that order.
+    Rows whose key is null form one sequence.
     """
-    order = list(order)
-    if num_segments:
-        ranged = df.repartitionByRange(num_segments, F.col(key), *order)
-    else:
-        ranged = df.repartitionByRange(F.col(key), *order)
-    seg = ranged.withColumn(SEGMENT, F.spark_partition_id())
-
-    w = Window.partitionBy(key, SEGMENT).orderBy(*order)
+    rows = df.withColumn(SEGMENT, F.struct(F.col(key).alias("key"), segment.alias("part")))
+
+    w = Window.partitionBy(SEGMENT).orderBy(*[F.col(c).asc_nulls_last() for c in order])
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = seg.withColumn(LOCAL_RANK, F.row_number().over(w))
+    local = rows.withColumn(LOCAL_RANK, F.row_number().over(w))
     for c in lag_columns:
         local = local.withColumn(f"_lag_{c}", F.lag(c).over(w))
     for f in count_flags:
         local = local.withColumn(f"_run_{f}", F.sum(F.col(f).cast("long")).over(running))
-    spark = df.sparkSession
-    cut = output_dir(spark, "ordered-scan")
-    local.write.mode("overwrite").parquet(cut)
-    local = spark.read.parquet(cut)
 
     tail_aggs = [F.count(F.lit(1)).alias("_n")]
     if lag_columns:
-        tail_aggs.append(F.max_by(F.struct(*[F.col(c) for c in lag_columns]), F.col(LOCAL_RANK)).alias("_tail"))
+        place = F.struct(*[x for c in order for x in (F.col(c).isNull(), F.col(c))])
+        tail_aggs.append(F.max_by(F.struct(*lag_columns), place).alias("_tail"))
     tail_aggs += [F.sum(F.col(f).cast("long")).alias(f"_sum_{f}") for f in count_flags]
-    tails = local.groupBy(key, SEGMENT).agg(*tail_aggs)
+    tails = rows.groupBy(SEGMENT).agg(*tail_aggs)
 
-    by_seg = Window.partitionBy(key).orderBy(SEGMENT)
-    before = by_seg.rowsBetween(Window.unboundedPreceding, -1)
-    carry_cols = [F.col(key), F.col(SEGMENT),
-                  F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")]
+    by_segment = Window.partitionBy(F.col(SEGMENT)["key"]).orderBy(SEGMENT)
+    before = by_segment.rowsBetween(Window.unboundedPreceding, -1)
+    carry_cols = [F.col(SEGMENT), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")]
     if lag_columns:
-        carry_cols.append(F.lag("_tail").over(by_seg).alias("_carry"))
+        carry_cols.append(F.lag("_tail").over(by_segment).alias("_carry"))
     carry_cols += [F.coalesce(F.sum(f"_sum_{f}").over(before), F.lit(0)).alias(f"_offset_{f}")
                    for f in count_flags]
-    carry = tails.select(*carry_cols)
 
-    out = local.join(carry, [key, SEGMENT], "left")
+    out = local.join(tails.select(*carry_cols), SEGMENT, "left")
     first = F.col(LOCAL_RANK) == 1
     for c in lag_columns:
         out = out.withColumn(f"prev_{c}", F.when(first, F.col(f"_carry.`{c}`")).otherwise(F.col(f"_lag_{c}")))
     out = out.withColumn(POSITION, F.col(LOCAL_RANK) + F.col("_offset"))
     for f in count_flags:
         out = out.withColumn(f"cum_{f}", F.col(f"_run_{f}") + F.col(f"_offset_{f}"))
-    drop = [SEGMENT, LOCAL_RANK, "_offset"] + [f"_lag_{c}" for c in lag_columns]
+    drop = [SEGMENT, LOCAL_RANK, "_offset", "_carry"] + [f"_lag_{c}" for c in lag_columns]
     drop += [f"_run_{f}" for f in count_flags] + [f"_offset_{f}" for f in count_flags]
-    if lag_columns:
-        drop.append("_carry")
     return out.drop(*drop)
 
 
-def sample_order(time_col: str = "fetched_at", id_col: str = "id") -> list[Column]:
-    """Samples of one monitor in time order: fetched_at ascending, nulls last, then id."""
-    return [F.col(time_col).asc_nulls_last(), F.col(id_col).asc()]
+def id_segment(id_col: str, block: int = ID_BLOCK) -> Column:
+    """Blocks of consecutive ids."""
+    return F.floor(F.col(id_col) / F.lit(block))
+
+
+# Samples of one monitor in time order; those without a time come last, by id.
+SAMPLE_ORDER = ["fetched_at", "id"]
+
+
+def sample_segment(span_ms: int = SEGMENT_MS) -> Column:
+    """Spans of time, then blocks of ids for samples without a time."""
+    span = F.floor(F.col("fetched_at") / F.lit(span_ms))
+    return F.struct(span.isNull().alias("untimed"), F.coalesce(span, id_segment("id")).alias("part"))

@@ -12,10 +12,11 @@ def test_ordered_scan_matches_plain_window_under_skew(spark):
     for i in range(3000):
         key = 1 if rnd.random() < 0.6 else rnd.randint(2, 40)   # one key holds most rows
         t = rnd.choice([None] + list(range(200)))
-        rows.append((i, key, t, rnd.randint(0, 9), rnd.random() < 0.4))
+        rows.append((i, None if key == 2 else key, t, rnd.randint(0, 9), rnd.random() < 0.4))
     df = spark.createDataFrame(rows, "id long, k long, t long, v long, f boolean")
     order = [F.col("t").asc_nulls_last(), F.col("id").asc()]
-    got = ordered_scan(df, "k", order, lag_columns=["v"], count_flags=["f"], num_segments=13)
+    segment = F.struct(F.col("t").isNull(), F.coalesce(F.floor(F.col("t") / 15), F.floor(F.col("id") / 200)))
+    got = ordered_scan(df, "k", ["t", "id"], segment, lag_columns=["v"], count_flags=["f"])
     w = Window.partitionBy("k").orderBy(*order)
     exp = df.select("id", F.lag("v").over(w).alias("pv"), F.row_number().over(w).alias("pos"),
                     F.sum(F.col("f").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cf"))
