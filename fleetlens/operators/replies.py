@@ -94,8 +94,12 @@ def route_replies(replies: DataFrame) -> DataFrame:
 
 def candidates(replies: DataFrame) -> DataFrame:
     """Decoded deliveries with a string status other than the health status."""
-    d = decode(replies)
-    return d.filter(F.col("decoded") & F.col("status").isNotNull() & (F.col("status") != F.lit(HEALTH_STATUS)))
+    return answers(decode(replies))
+
+
+def answers(decoded: DataFrame) -> DataFrame:
+    """The candidates among decoded deliveries."""
+    return decoded.filter(F.col("decoded") & F.col("status").isNotNull() & (F.col("status") != F.lit(HEALTH_STATUS)))
 
 
 def issued(requests: DataFrame, request_type: str | None = None) -> DataFrame:
@@ -108,8 +112,12 @@ def issued(requests: DataFrame, request_type: str | None = None) -> DataFrame:
 
 def correlate_replies(replies: DataFrame, requests: DataFrame) -> DataFrame:
     """Candidate replies whose request id was issued, with the request's send time."""
-    c = candidates(replies)
-    m = c.join(issued(requests), "request_id", "inner")
+    return correlate(decode(replies), requests)
+
+
+def correlate(decoded: DataFrame, requests: DataFrame) -> DataFrame:
+    """As :func:`correlate_replies`, for decoded deliveries."""
+    m = answers(decoded).join(issued(requests), "request_id", "inner")
     return m.select("reply_seq", "request_id", "request_type", "monitor_id", "sent_at", "received_at")
 
 
@@ -175,11 +183,6 @@ def classify(replies: DataFrame, requests: DataFrame, match_window_ms: int | Non
     return outcomes(d, matched_reply_seqs(d, requests, match_window_ms))
 
 
-def classify_with_matches(replies: DataFrame, hits: DataFrame) -> DataFrame:
-    """Outcomes of deliveries given the reply_seq values known to match a request."""
-    return outcomes(decode(replies), hits.select("reply_seq").distinct().withColumn("_issued", F.lit(True)))
-
-
 def outcomes(d: DataFrame, hits: DataFrame) -> DataFrame:
     """Outcome, monitor id, payload and fetch time of decoded deliveries ``d``."""
     matched = d.join(hits, "reply_seq", "left")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import jsonfields as jf
 from fleetlens.functions.timefmt import utc_day
 from fleetlens.operators.replies import metric_cast_failures
+from fleetlens.schemas import TABLE_DDL
 
 SAMPLE_COLUMNS = ["id", "monitor_id", "system_info", "fetched_at"]
 
@@ -73,12 +74,12 @@ def write_batch(rows: DataFrame, root: str, batch_id: str) -> None:
     out = rows.select(*SAMPLE_COLUMNS).withColumn("fetched_date", utc_day(F.col("fetched_at")))
     (out.repartitionByRange("fetched_date", "monitor_id", F.col("fetched_at").asc_nulls_last(), "id")
      .sortWithinPartitions("fetched_date", "monitor_id", F.col("fetched_at").asc_nulls_last(), "id")
-     .write.mode("overwrite").partitionBy("fetched_date").parquet(batch_path(root, batch_id)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("fetched_date").parquet(batch_path(root, batch_id)))
 
 
 def read_sample_table(spark: SparkSession, root: str, exclude_batch: str | None = None) -> DataFrame:
     """All batches of a sample table (optionally without one batch)."""
-    df = spark.read.option("basePath", root).parquet(root)
+    df = spark.read.schema(f"{TABLE_DDL['systemdata']}, batch string, fetched_date date").parquet(root)
     if exclude_batch is not None:
         df = df.filter(F.col("batch") != F.lit(exclude_batch))
     return df

@@ -1,143 +1,151 @@
-"""Streaming correlation of replies with requests, and streaming ingest.
+"""Reply matching on live streams: correlation, ingest and discovery outcomes.
 
-Replies and requests are joined as two streams on request id with an
-event-time range condition (sent_at <= received_at <= sent_at + window).
-Watermarks on both sides let Spark drop request state once the window has
-passed, so state stays bounded by the request rate times the window.
+New replies and new requests arrive in one stream. Each micro-batch joins them
+with the rows that are still held, because their counterpart may come later. The
+mark is the event time that both streams have passed, less the disorder allowed:
+an outcome is settled, and a row let go, only when the mark has passed its window.
+So what is held is bounded by the traffic of one window plus the disorder.
+
+Tables under ``root``, one folder for each micro-batch, written again as a whole
+if Spark repeats the batch:
+
+- ``judged`` – outcomes, with ``settled``; those not settled are judged again later;
+- ``held`` – rows that the next micro-batch needs; only the newest folder is read;
+- ``late`` – rows that came after the mark had passed them, so that none is lost.
+
+A finite input ends with rows whose window is still open. Results hold the settled
+outcomes and, for open rows, the outcome at the end of the input.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators import discovery
 from fleetlens.operators import replies as rp
 from fleetlens.operators import samples as sm
 from fleetlens.sources.tables import read_stream
-from fleetlens.streaming.runner import run_available, write_batch
+from fleetlens.streaming.runner import batch_folder, run_available, write_batch
 
-POLL_WINDOW_MS = 120_000
-# Allowed disorder of arrival relative to event time before rows count as late.
-LATENESS = "10 minutes"
+# How far rows may arrive behind the newest event time of both streams.
+DISORDER_MS = 600_000
+BEGINNING = -(1 << 62)
 
 
-def _requests_stream(spark: SparkSession, source: str) -> DataFrame:
-    reqs = read_stream(spark, "requests", source, max_files_per_trigger=1)
-    reqs = reqs.withColumn("sent_ts", F.timestamp_millis("sent_at")).withWatermark("sent_ts", LATENESS)
-    return reqs.dropDuplicatesWithinWatermark(["request_id"])
+def _key(reply_seq: Column, request_id: Column, side: Column) -> Column:
+    return F.struct(side.alias("side"), reply_seq.alias("reply_seq"), request_id.alias("request_id"))
 
 
-def _candidate_stream(spark: SparkSession, source: str) -> DataFrame:
-    reps = read_stream(spark, "replies", source, max_files_per_trigger=1)
-    reps = reps.filter(F.col("received_at").isNotNull()).withColumn("received_ts", F.timestamp_millis("received_at"))
-    reps = reps.withWatermark("received_ts", LATENESS).dropDuplicatesWithinWatermark(["reply_seq"])
-    d = rp.decode_rows(reps, "received_ts")
-    return d.filter(F.col("decoded") & F.col("status").isNotNull() & (F.col("status") != F.lit(rp.HEALTH_STATUS)))
+def _newest(rows: DataFrame) -> tuple[int | None, int | None]:
+    """Newest event time of the replies and of the requests."""
+    return tuple(rows.agg(F.max("reply.received_at"), F.max("request.sent_at")).first())
 
 
-def _window_join(c: DataFrame, r: DataFrame, window_ms: int, how: str) -> DataFrame:
-    cond = ((c["request_id"] == r["request_id"]) & (r["sent_ts"] <= c["received_ts"])
-            & (c["received_ts"] <= r["sent_ts"] + F.expr(f"INTERVAL {window_ms // 1000} SECONDS")))
-    return c.join(r, cond, how)
+def _mark(newest: tuple[int | None, int | None], disorder_ms: int) -> int:
+    return BEGINNING if None in newest else min(newest) - disorder_ms
 
 
-def correlate_stream(spark: SparkSession, replies_source: str, requests_source: str, root: str,
-                     window_ms: int = POLL_WINDOW_MS) -> DataFrame:
-    """Matched deliveries from the two live streams; returns the matches written to the sink."""
-    c = _candidate_stream(spark, replies_source).alias("c")
-    r = _requests_stream(spark, requests_source).select("request_id", "sent_at", "sent_ts").alias("r")
-    m = _window_join(c, r, window_ms, "inner").select(
-        F.col("c.reply_seq").alias("reply_seq"), F.col("c.request_id").alias("request_id"),
-        F.col("c.request_type").alias("request_type"), F.col("c.monitor_id").alias("monitor_id"),
-        F.col("r.sent_at").alias("sent_at"), F.col("c.received_at").alias("received_at"))
-    sink = os.path.join(root, "matches")
-    run_available(m.writeStream.format("parquet").option("path", sink).outputMode("append"),
-                  os.path.join(root, "checkpoint"))
-    return spark.read.parquet(sink)
+def _later(a: int | None, b: int | None) -> int | None:
+    return max((t for t in (a, b) if t is not None), default=None)
 
 
-def ingest_replies_stream(spark: SparkSession, replies_source: str, requests_source: str, root: str,
-                          window_ms: int = POLL_WINDOW_MS) -> DataFrame:
-    """Continuously store matched poll replies as samples and write rejects to a second sink.
-
-    Matching runs as a stream-stream join; each micro-batch of replies is
-    then classified against the requests it matched (a left semi join in
-    the stream gives the matched reply ids), stored samples go to the
-    batch-folder sample table and every other delivery to the reject sink.
-    Returns the outcome of every delivery, read back from both sinks.
+def judge_available(spark: SparkSession, replies_source: str, requests_source: str, root: str, judged_side: str,
+                    window_ms: int, disorder_ms: int, judge: Callable[[DataFrame, DataFrame, int], DataFrame],
+                    deliver: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+    """Judge the rows of one side (``reply`` or ``request``) against the other side.
+
+    ``judge(replies, requests, mark)`` gets the rows of the judged side that are not
+    settled and all held rows of the other side. It returns outcomes with the
+    side's key and ``settled``. ``deliver`` gets each batch's settled outcomes.
     """
-    c = _candidate_stream(spark, replies_source).alias("c")
-    r = _requests_stream(spark, requests_source).select("request_id", "sent_at", "sent_ts").alias("r")
-    matched = _window_join(c, r, window_ms, "inner").select(F.col("c.reply_seq").alias("reply_seq"))
-    match_root = os.path.join(root, "matches")
-    run_available(matched.writeStream.format("parquet").option("path", match_root).outputMode("append"),
-                  os.path.join(root, "checkpoint-match"))
+    judged_root, held_root, late_root = (os.path.join(root, n) for n in ("judged", "held", "late"))
+    replies = rp.decode_rows(read_stream(spark, "replies", replies_source, max_files_per_trigger=1))
+    requests = read_stream(spark, "requests", requests_source, max_files_per_trigger=1)
+    arrivals = replies.select(F.struct("*").alias("reply")).unionByName(
+        requests.select(F.struct("*").alias("request")), allowMissingColumns=True)
+    no_seq, no_id = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    judged_key = (_key(F.col("reply_seq"), no_id, F.lit("reply")) if judged_side == "reply"
+                  else _key(no_seq, F.col("request_id"), F.lit("request")))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        held = spark.read.parquet(batch_folder(held_root, batch_id - 1)) if batch_id else None
+        before = _newest(held) if held else (None, None)
+        newest = tuple(map(_later, before, _newest(batch)))
+        passed, mark = _mark(before, disorder_ms), _mark(newest, disorder_ms)
+
+        # A row without a time counts as coming now.
+        at = F.coalesce("reply.received_at", "request.sent_at", F.lit(_later(*newest) or 0))
+        key = _key(F.col("reply.reply_seq"), F.col("request.request_id"),
+                   F.when(F.col("reply").isNotNull(), "reply").otherwise("request"))
+        arrived = batch.select("reply", "request", at.alias("at"), key.alias("key"), F.lit(False).alias("settled"))
+        write_batch(arrived.where(F.col("at") < passed).select("reply", "request"), late_root, batch_id)
+        rows = arrived.where(F.col("at") >= passed).dropDuplicates(["key"])
+        if held:
+            rows = held.unionByName(rows.join(held.select("key"), "key", "left_anti"))
+
+        def side(name: str) -> DataFrame:
+            wanted = rows.where(F.col(name).isNotNull())
+            return (wanted.where("not settled") if name == judged_side else wanted).select(f"{name}.*")
+
+        write_batch(judge(side("reply"), side("request"), mark), judged_root, batch_id)
+        settled = spark.read.parquet(batch_folder(judged_root, batch_id)).where("settled")
+        if deliver:
+            deliver(settled.drop("settled"), batch_id)
+        done = settled.select(judged_key.alias("key")).distinct().withColumn("done", F.lit(True))
+        still = rows.where(F.col("at") + window_ms >= mark).join(done, "key", "left")
+        still = still.withColumn("settled", F.col("settled") | F.col("done").isNotNull()).drop("done")
+        write_batch(still, held_root, batch_id)
+        batch.unpersist()
+
+    run_available(arrivals.writeStream.foreachBatch(step), os.path.join(root, "checkpoint"))
+    last = spark.read.parquet(held_root).agg(F.max("batch")).scalar()
+    return spark.read.parquet(judged_root).where(F.col("settled") | (F.col("batch") == last)).drop("settled", "batch")
+
 
-    samples_root, rejects_root, log_root = (os.path.join(root, n) for n in ("samples", "rejects", "log"))
-    hits = spark.read.parquet(match_root).select("reply_seq").distinct()
-    stream = read_stream(spark, "replies", replies_source, max_files_per_trigger=1)
+def correlate_stream(spark: SparkSession, replies_source: str, requests_source: str, root: str,
+                     window_ms: int = discovery.POLL_TIMEOUT_MS, disorder_ms: int = DISORDER_MS) -> DataFrame:
+    """Replies that answer a request within the window, each once."""
+    def judge(replies: DataFrame, requests: DataFrame, mark: int) -> DataFrame:
+        matches = rp.correlate(replies, requests).where(discovery.within(window_ms))
+        return matches.withColumn("settled", F.lit(True))
+
+    return judge_available(spark, replies_source, requests_source, root, "reply", window_ms, disorder_ms, judge)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = rp.deliveries(batch)
-        if sm.path_exists(spark, log_root):
-            done = spark.read.parquet(log_root).filter(F.col("batch") != F.lit(batch_id)).select("reply_seq")
-            fresh = fresh.join(done, "reply_seq", "left_anti")
-        d = rp.classify_with_matches(fresh, hits)
-        write_batch(d, log_root, batch_id)
-        log = spark.read.parquet(os.path.join(log_root, f"batch={batch_id:012d}"))
-        sm.append_samples(spark, log.filter(F.col("outcome") == "stored"), samples_root, f"{batch_id:012d}")
-        log.filter(F.col("outcome") != "stored").write.mode("overwrite").parquet(
-            os.path.join(rejects_root, f"batch={batch_id:012d}"))
 
-    run_available(stream.writeStream.foreachBatch(sink), os.path.join(root, "checkpoint-ingest"))
-    return spark.read.parquet(log_root).drop("batch")
+def ingest_replies_stream(spark: SparkSession, replies_source: str, requests_source: str, root: str,
+                          window_ms: int = discovery.POLL_TIMEOUT_MS, disorder_ms: int = DISORDER_MS) -> DataFrame:
+    """Store matched poll replies as samples and write rejects to a second sink.
 
+    A reply without a request stays open until no request for it can come.
+    Stored samples go to ``samples``, rejects with their outcome to ``rejects``.
+    Returns the outcome of every delivery that was not late.
+    """
+    def judge(replies: DataFrame, requests: DataFrame, mark: int) -> DataFrame:
+        judged = rp.outcomes(replies, rp.matched_reply_seqs(replies, requests, window_ms))
+        return judged.withColumn("settled", (F.col("outcome") != "unmatched")
+                                 | F.col("fetched_at").isNull() | (F.col("fetched_at") < mark))
 
-DISCOVERY_WINDOW_MS = 40_000
+    def deliver(settled: DataFrame, batch_id: int) -> None:
+        sm.append_samples(spark, settled.where("outcome = 'stored'"), os.path.join(root, "samples"), f"{batch_id:012d}")
+        write_batch(settled.where("outcome <> 'stored'"), os.path.join(root, "rejects"), batch_id)
+
+    return judge_available(spark, replies_source, requests_source, root, "reply", window_ms, disorder_ms,
+                           judge, deliver)
 
 
 def discovery_outcomes_stream(spark: SparkSession, requests_source: str, replies_source: str,
                               reachability: DataFrame | None, root: str,
-                              window_ms: int = DISCOVERY_WINDOW_MS) -> DataFrame:
-    """Discovery outcomes from the two streams, each emitted once.
-
-    Matching replies (inside the 40 s window) come from a stream-stream
-    join into a match sink; the request stream then decides each request's
-    outcome from its first match (by received_at, then reply_seq) and the
-    static reachability table, appending it to the outcome sink once.
-    """
-    c = _candidate_stream(spark, replies_source).filter(F.lower(F.col("request_type")) == F.lit("discovery"))
-    r = _requests_stream(spark, requests_source).filter(F.col("request_type") == "discovery") \
-        .select("request_id", "sent_at", "sent_ts")
-    m = _window_join(c.alias("c"), r.alias("r"), window_ms, "inner").select(
-        F.col("c.request_id").alias("request_id"), F.col("c.reply_seq").alias("reply_seq"),
-        F.col("c.status").alias("status"), F.col("c.received_at").alias("received_at"))
-    match_root = os.path.join(root, "matches")
-    run_available(m.writeStream.format("parquet").option("path", match_root).outputMode("append"),
-                  os.path.join(root, "checkpoint-match"))
-    matches = spark.read.parquet(match_root)
-    first = matches.groupBy("request_id").agg(
-        F.min_by(F.struct("reply_seq", "status"), F.struct("received_at", "reply_seq")).alias("f"))
-    down = None
-    if reachability is not None:
-        down = reachability.filter(~F.col("reachable")).select("request_id").distinct().withColumn("_down", F.lit(True))
-    out_root = os.path.join(root, "outcomes")
-    stream = read_stream(spark, "requests", requests_source, max_files_per_trigger=1)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        reqs = batch.filter(F.col("request_type") == "discovery").dropDuplicates(["request_id"])
-        if sm.path_exists(spark, out_root):
-            done = spark.read.parquet(out_root).filter(F.col("batch") != F.lit(batch_id)).select("request_id")
-            reqs = reqs.join(done, "request_id", "left_anti")
-        j = reqs.join(first, "request_id", "left")
-        j = j.join(down, "request_id", "left") if down is not None else j.withColumn("_down", F.lit(None))
-        unreachable = F.coalesce(F.col("_down"), F.lit(False))
-        outcome = (F.when(unreachable, F.lit("unreachable")).when(F.col("f").isNull(), F.lit("timeout"))
-                   .when(F.lower(F.col("f.status")) == F.lit("success"), F.lit("success")).otherwise(F.lit("fail")))
-        write_batch(j.select("request_id", "profile_id", outcome.alias("outcome"),
-                             F.when(~unreachable, F.col("f.reply_seq")).alias("reply_seq")), out_root, batch_id)
-
-    run_available(stream.writeStream.foreachBatch(sink), os.path.join(root, "checkpoint-outcomes"))
-    return spark.read.parquet(out_root).drop("batch")
+                              window_ms: int = discovery.DISCOVERY_TIMEOUT_MS,
+                              disorder_ms: int = DISORDER_MS) -> DataFrame:
+    """Outcome of every discovery request, settled once its reply window has closed."""
+    def judge(replies: DataFrame, requests: DataFrame, mark: int) -> DataFrame:
+        judged = discovery.judge_requests(requests, replies, reachability, window_ms)
+        return judged.select("request_id", "profile_id", "outcome", "reply_seq",
+                             (F.col("sent_at") + window_ms < mark).alias("settled"))
+
+    return judge_available(spark, replies_source, requests_source, root, "request", window_ms, disorder_ms, judge)
