@@ -174,18 +174,14 @@ def monitor_history(samples: DataFrame, monitor_ids: DataFrame) -> DataFrame:
 def monitor_latest_sample(samples: DataFrame) -> DataFrame:
     """The newest sample (largest fetched_at, then largest id) of every monitor.
 
-    A group-by with ``max_by`` aggregates partially on each task, so a busy
-    monitor never gathers its rows in one place.
+    Documents are parsed first, so the group-by, which aggregates partially on
+    each task, carries a few typed values instead of text.
     """
-    timed = samples.filter(F.col("fetched_at").isNotNull())
-    latest = (timed.groupBy("monitor_id")
-              .agg(F.max_by(F.struct("id", "fetched_at", "system_info"),
-                            F.struct("fetched_at", "id")).alias("s"))
-              .select("monitor_id", "s.id", "s.fetched_at", "s.system_info"))
-    typed = mx.with_metrics(latest, columns=[CPU, "memory_free_bytes"])
-    return typed.select("monitor_id", "id", "fetched_at",
-                        mx.lacks_all_metrics(F.col("system_info")).alias("is_error"),
-                        CPU, "memory_free_bytes")
+    timed = samples.filter(F.col("fetched_at").isNotNull()).select("id", "monitor_id", "fetched_at", "system_info")
+    typed = mx.with_metrics(timed, columns=[CPU, "memory_free_bytes"]).withColumn(
+        "is_error", mx.lacks_all_metrics(F.col("system_info")))
+    newest = F.max_by(F.struct("id", "fetched_at", "is_error", CPU, "memory_free_bytes"), F.struct("fetched_at", "id"))
+    return typed.groupBy("monitor_id").agg(newest.alias("s")).select("monitor_id", "s.*")
 
 
 def last_sample_times(samples: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import metrics as mx
+from fleetlens.session import checkpoint_root
 
 CPU = "current_cpu_usage"
 Z_THRESHOLD = 3.0
@@ -82,10 +83,11 @@ def monitor_clusters(samples: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    prof = monitor_profiles(samples)
+    # Scaling and clustering pass over the profiles many times; the samples are parsed once.
+    checkpoint_root(samples.sparkSession)
+    prof = monitor_profiles(samples).checkpoint()
     feats = ["mean_cpu", "mean_commit_ratio", "error_share"]
     vec = VectorAssembler(inputCols=feats, outputCol="_raw").transform(prof)
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
-    n = max(1, min(k, prof.count()))
-    model = KMeans(k=n, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
     return model.transform(scaled).select("monitor_id", "cluster", "samples", *feats)
