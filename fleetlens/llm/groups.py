@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.storage import saved
 
+FILTER_WORDS = 1 << 18  # words of 64 bits in a broadcast filter, 2 MB of bits
+
 
 def _toward_smallest(edges: DataFrame) -> DataFrame:
     """Link all neighbours of each ``a`` to the smallest of them and ``a``."""
@@ -53,6 +55,21 @@ def block_pairs(members: DataFrame, group: list[str], member: str, weight: str,
             .drop("blocks", "other"))
 
 
+def likely_among(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Drop most rows whose ``key`` isn't in ``listed``, without moving the rows.
+
+    Each listed key sets one bit of a filter whose size is fixed, so it can be
+    broadcast however many keys there are. All rows with a listed key stay: a join
+    with ``listed`` afterwards gives the same result and shuffles less.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.shiftright(hashed, 32), F.lit(64)).cast("int"))
+    words = listed.groupBy(word.alias("filter word")).agg(F.bit_or(bit).alias("filter bits"))
+    return rows.join(
+        F.broadcast(words), (word == F.col("filter word")) & (F.col("filter bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def smallest_linked(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``count`` places, the smallest one that it reaches by links."""
     label = np.arange(count)

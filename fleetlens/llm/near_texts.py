@@ -15,10 +15,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.groups import block_pairs, components
+from fleetlens.llm.groups import block_pairs, components, likely_among
 from fleetlens.llm.storage import saved
 from fleetlens.llm.text import Fingerprints, lowered, mix, offsets, portions, shingles
 
@@ -69,7 +70,7 @@ def least_matches(similarity: float, miss: float = MISS) -> list[int]:
 
 
 def sketch(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, n_shingles``, a digest of the whole set, and band hashes of each text."""
+    """``doc_id, n_shingles, n_bytes``, a digest of the whole set, and band hashes of each text."""
 
     def make(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints = Fingerprints()
@@ -90,12 +91,13 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(
                 pa.array(offsets(full * BANDS).astype(np.int32)), pa.array(bands.view(np.int64).ravel()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digest[0]),
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.compute.binary_length(batch.column("text")).cast(pa.int64()), pa.array(digest[0]),
                  pa.array(digest[1]), lists],
-                ["doc_id", "n_shingles", "digest", "digest2", "bands"])
+                ["doc_id", "n_shingles", "n_bytes", "digest", "digest2", "bands"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        make, "doc_id bigint, n_shingles bigint, digest bigint, digest2 bigint, bands array<bigint>")
+        make, "doc_id bigint, n_shingles bigint, n_bytes bigint, digest bigint, digest2 bigint, bands array<bigint>")
 
 
 def link_groups(sketches: DataFrame) -> DataFrame:
@@ -158,9 +160,10 @@ def link_texts(docs: DataFrame, size: int = 5, similarity: float = 0.8,
     same = ["digest", "digest2", "n_shingles"]
     classes = saved(usable.groupBy(*same).agg(F.min("doc_id").alias("first")), "text-classes")
     firsts = usable.join(classes.selectExpr(*same, "first as doc_id"), [*same, "doc_id"])
-    texts = (docs.select("doc_id", "text").where("text is not null").join(link_groups(firsts), "doc_id")
-             .withColumn("bytes", F.octet_length("text")))
-    dealt = block_pairs(texts, ["group"], "doc_id", "bytes", block_bytes)
+    sizes = usable.groupBy("doc_id").agg(F.sum("n_bytes").alias("bytes"))
+    members = saved(link_groups(firsts).join(sizes, "doc_id"), "text-groups")
+    texts = likely_among(docs.select("doc_id", "text").where("text is not null"), members, "doc_id")
+    dealt = texts.join(block_pairs(members, ["group"], "doc_id", "bytes", block_bytes), "doc_id")
     least = least_matches(similarity)
 
     def compare(table: pa.Table) -> pa.Table:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from fleetlens.llm import chats, near_texts, near_vectors, passages
-from fleetlens.llm.groups import components
+from fleetlens.llm.groups import components, likely_among
 
 
 def closure(ids, linked):
@@ -35,6 +35,14 @@ def test_components(spark):
     assert all(a == b for a, b in edges if a not in got)
 
 
+def test_filter_keeps_all_listed_rows_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 7, null, id) as doc_id", "id as word")
+    listed = rows.where("word % 10 = 3").select("doc_id")
+    kept = {r.doc_id for r in likely_among(rows, listed, "doc_id").collect()}
+    assert kept >= set(range(3, 20_000, 10)) and len(kept) < 2_100
+    assert likely_among(rows, listed.limit(0), "doc_id").count() == 0
+
+
 @pytest.mark.parametrize("block", [8 << 20, 900])
 def test_near_texts_equal_brute_force(spark, block):
     rng = random.Random(5)
