@@ -3,6 +3,9 @@
 Texts are sampled by the smallest of each few neighbouring hashes of five words,
 so equal passages give equal seeds. Each seed leads to the first document that
 has it, not to all, so a passage in thousands of texts costs each of them once.
+Parts of a passage may stand in other documents before the first that has all of
+it. So where seeds are common, runs lead to their own first document too: each run
+of as many words as a passage has at least, and pairs of seeds close to each other.
 The seeds that a text shares with an earlier one are chained in order, longer
 gaps costing more, with a Fenwick tree for the best chain so far. Chains are then
 aligned word by word, which gives the passage's exact ends and its similarity.
@@ -18,12 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.storage import saved
-from fleetlens.llm.text import Fingerprints, portions, shingles, without_spans, words
+from fleetlens.llm.text import Fingerprints, mix, portions, shingles, without_spans, words
 
 SEED = 5  # words in a seed
 SPREAD = 12  # of so many seeds in a row, the smallest is kept
 GAP_COST = 0.1  # of a word between two seeds, on either side; a seed earns its length
 MARGIN = 60  # words beyond a chain that are compared too
+REACH = 24  # words between seeds of a pair; over more, a gap costs more than a seed earns
+PARTNERS = 3  # seeds after each that make a pair with it
+STEP = 9  # words between the seeds that stand for a run of equal words
 PASSAGES = ("doc_id bigint, first_word int, end_word int, source_id bigint, source_first int, source_end int, "
             "similarity double")
 
@@ -60,6 +66,80 @@ def find_seeds(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(find, "seed bigint, doc_id bigint, at int, first boolean")
 
 
+def pick_runs(tokens: np.ndarray, shared: np.ndarray, common: np.ndarray,
+              least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of a text's runs, their places, and the words from a run's first seed to its last.
+
+    ``shared`` are the text's seeds that other texts have, ``common`` those in three
+    texts or more. Without a common seed, the seeds alone lead to the only other text.
+    """
+    at, seeds = pick_seeds(tokens)
+    often, known = np.isin(seeds, common), np.isin(seeds, shared)
+    at, seeds, often = at[known], seeds[known], often[known]
+    runs, places, gaps = [], [], []
+    for k in range(1, PARTNERS + 1):
+        gap = at[k:] - at[:-k]
+        near = (gap <= REACH) & (often[k:] | often[:-k])
+        runs.append(mix(mix(seeds[:-k][near]) + seeds[k:][near]))
+        places.append(at[:-k][near])
+        gaps.append(gap[near])
+    # A run of words that another text has too has only shared seeds: the smallest of
+    # each SPREAD hashes within it.
+    inside = least - SEED - SPREAD + 2
+    if len(tokens) >= least > SEED:
+        whole = np.ones(len(tokens) - least + 1, bool)
+        if inside > 0:
+            hashes = shingles(tokens, SEED)
+            smallest = np.lib.stride_tricks.sliding_window_view(hashes, SPREAD).min(1)
+            for wanted, count in ((shared, inside), (common, 1)):
+                found = np.concatenate(([0], np.cumsum(np.isin(smallest, wanted))))
+                whole &= found[inside:] - found[:-inside] >= count
+        if whole.any():
+            places.append(np.flatnonzero(whole))
+            runs.append(shingles(tokens, least)[whole])
+            gaps.append(np.full(len(places[-1]), least - SEED))
+    return np.concatenate(runs), np.concatenate(places), np.concatenate(gaps)
+
+
+def find_runs(texts: DataFrame, least: int) -> DataFrame:
+    """``run, doc_id, at, gap, first`` of ``doc_id, words, shared, common``, as ``pick_runs`` gives them."""
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "words", 1 << 18):
+            for doc_id, text, *seeds in zip(*(batch.column(c) for c in ("doc_id", "words", "shared", "common"))):
+                shared, common = (s.values.to_numpy().view(np.uint64) for s in seeds)
+                tokens = np.frombuffer(text.as_py(), np.uint16).astype(np.uint64)
+                runs, at, gap = pick_runs(tokens, shared, common, least)
+                first = np.zeros(len(runs), bool)
+                first[np.unique(runs, return_index=True)[1]] = True
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(runs.view(np.int64)), pa.array([doc_id.as_py()] * len(runs), pa.int64()),
+                     pa.array(at.astype(np.int32)), pa.array(gap.astype(np.int32)), pa.array(first)],
+                    ["run", "doc_id", "at", "gap", "first"])
+
+    return texts.mapInArrow(find, "run bigint, doc_id bigint, at int, gap int, first boolean")
+
+
+def seeds_along(at: np.ndarray, gap: np.ndarray, source: np.ndarray,
+                source_gap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of seeds in both texts, in order, that stand for shared seeds and runs."""
+    ends = [np.stack((at, source)), np.stack((at + gap, source + source_gap))]
+    long = gap > REACH
+    if long.any():
+        # Of runs that follow each other word by word, the first, the last and some between are enough.
+        start, shift, size = at[long], (source - at)[long], int(gap[long][0])
+        order = np.lexsort((start, shift))
+        start, shift = start[order], shift[order]
+        next_to = (np.diff(start) == 1) & (np.diff(shift) == 0)
+        inner = np.concatenate(([False], next_to)) & np.concatenate((next_to, [False]))
+        kept = ~inner | (start % size == 0)
+        places = (start[kept, None] + np.append(np.arange(0, size, STEP), size)).ravel()
+        along = np.stack((places, places + np.repeat(shift[kept], len(places) // kept.sum())))
+        ends = [e[:, ~long] for e in ends] + [along]
+    both = np.unique(np.concatenate(ends, axis=1), axis=1)
+    return both[0], both[1]
+
+
 def chains(at: np.ndarray, source: np.ndarray) -> list[list[int]]:
     """Chains of shared seeds that rise in both texts, the best first; each seed is in one at most.
 
@@ -167,22 +247,36 @@ def short_words(docs: DataFrame) -> DataFrame:
 def chain_seeds(texts: DataFrame, least_words: int) -> DataFrame:
     """``doc_id, source_id`` and the places of chained seeds in both, for passages that may be long enough."""
     seeds = find_seeds(texts)
+    first_at = F.when(F.col("first"), F.col("doc_id"))
     shared = (seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"),
-        F.min_by("at", F.when(F.col("first"), F.col("doc_id"))).alias("source_at")).where("source_id < last").drop("last"))
-    pairs = (seeds.join(shared, "seed").where("doc_id > source_id").groupBy("doc_id", "source_id")
-             .agg(F.array_sort(F.collect_list(F.struct("at", "source_at"))).alias("seeds")).where("size(seeds) > 1"))
+        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), F.min_by("at", first_at).alias("source_at"),
+        (F.count(first_at) > 2).alias("common")).where("source_id < last").drop("last"))
+    found = saved(seeds.drop("first").join(shared, "seed"), "shared-seeds")
+
+    known = (found.groupBy("doc_id").agg(F.collect_set("seed").alias("shared"),
+                                         F.collect_set(F.when(F.col("common"), F.col("seed"))).alias("common"))
+             .where("size(common) > 0"))
+    runs = find_runs(texts.join(known, "doc_id"), least_words)
+    first_run = (runs.groupBy("run").agg(
+        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), F.min_by("at", first_at).alias("source_at"),
+        F.min_by("gap", first_at).alias("source_gap")).where("source_id < last").drop("last"))
+    none = F.lit(0).alias("gap"), F.lit(0).alias("source_gap")
+    places = ["doc_id", "source_id", "at", "gap", "source_at", "source_gap"]
+    both = found.select("*", *none).select(places).unionByName(runs.join(first_run, "run").select(places))
+    pairs = (both.where("doc_id > source_id").groupBy("doc_id", "source_id")
+             .agg(F.collect_list(F.struct(places[2:])).alias("seeds"), F.max("gap").alias("longest"))
+             .where("size(seeds) > 1 or longest > 0").drop("longest"))
 
     def chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("seeds")
             start = lists.offsets.to_numpy()
-            at, source = (lists.values.field(k).to_numpy().astype(np.int64) for k in (0, 1))
+            places = [lists.values.field(k).to_numpy().astype(np.int64) for k in range(4)]
             rows, ats, sources = [], [], []
             for row in range(len(batch)):
-                part = slice(start[row], start[row + 1])
-                for found in chains(at[part], source[part]):
-                    a, b = at[part][found], source[part][found]
+                at, source = seeds_along(*(p[start[row]:start[row + 1]] for p in places))
+                for found in chains(at, source):
+                    a, b = at[found], source[found]
                     if a[-1] - a[0] + SEED + 2 * MARGIN >= least_words:
                         rows.append(row)
                         ats.append(a.tolist())
@@ -199,8 +293,11 @@ def shared_passages(docs: DataFrame, least_words: int = 50, similarity: float =
     """Find passages of whole texts that stand in a document with a smaller id too.
 
     A passage has at least ``least_words`` words, of which the share ``similarity``
-    also stands, in order, in the source. It is found for sure if 27 words in a row
-    are the same, and usually with shorter runs. Returns ``doc_id, first_word, end_word,
+    also stands, in order, in the source. It is found for sure if ``least_words`` words
+    in a row are the same, whatever other documents have of it, unless they repeat so
+    few words that they give one seed. With differences it is found if two of its seeds
+    or a pair of them lead to one document that has it; where other documents before
+    have all of these, it can be missed. Returns ``doc_id, first_word, end_word,
     source_id, source_first, source_end, similarity`` (the source's places are those
     of the chain). The first document with a passage has no row for it, so removing
     what is returned keeps every passage once. Rows without text or id have none.
