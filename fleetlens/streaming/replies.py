@@ -11,10 +11,13 @@ if Spark repeats the batch:
 
 - ``judged`` – outcomes, with ``settled``; those not settled are judged again later;
 - ``held`` – rows that the next micro-batch needs; only the newest folder is read;
-- ``late`` – rows that came after the mark had passed them, so that none is lost.
+- ``late`` – rows that came after the mark had passed them, so that none is lost;
+- ``corrected`` – outcomes that late rows add or change, judged against the whole
+  stored tables when all available input has been read.
 
 A finite input ends with rows whose window is still open. Results hold the settled
-outcomes and, for open rows, the outcome at the end of the input.
+outcomes and, for open rows, the outcome at the end of the input. They don't depend on
+the order in which a stored table's files are read.
 """
 
 from __future__ import annotations
@@ -28,12 +31,15 @@ from pyspark.sql import functions as F
 from fleetlens.operators import discovery
 from fleetlens.operators import replies as rp
 from fleetlens.operators import samples as sm
-from fleetlens.sources.tables import read_stream
+from fleetlens.sources.tables import read_stream, read_table
 from fleetlens.streaming.runner import batch_folder, run_available, write_batch
 
 # How far rows may arrive behind the newest event time of both streams.
 DISORDER_MS = 600_000
 BEGINNING = -(1 << 62)
+END = 1 << 62
+# Late outcomes are delivered under the last micro-batch's number plus this.
+LATE_BATCHES = 10 ** 11
 
 
 def _key(reply_seq: Column, request_id: Column, side: Column) -> Column:
@@ -60,9 +66,11 @@ def judge_available(spark: SparkSession, replies_source: str, requests_source: s
 
     ``judge(replies, requests, mark)`` gets the rows of the judged side that are not
     settled and all held rows of the other side. It returns outcomes with the
-    side's key and ``settled``. ``deliver`` gets each batch's settled outcomes.
+    side's key and ``settled``. ``deliver`` gets each batch's settled outcomes, and at
+    the end those that late rows have added or changed.
     """
-    judged_root, held_root, late_root = (os.path.join(root, n) for n in ("judged", "held", "late"))
+    judged_root, held_root, late_root, corrected_root = (
+        os.path.join(root, n) for n in ("judged", "held", "late", "corrected"))
     replies = rp.decode_rows(read_stream(spark, "replies", replies_source, max_files_per_trigger=1))
     requests = read_stream(spark, "requests", requests_source, max_files_per_trigger=1)
     arrivals = replies.select(F.struct("*").alias("reply")).unionByName(
@@ -103,8 +111,29 @@ def judge_available(spark: SparkSession, replies_source: str, requests_source: s
         batch.unpersist()
 
     run_available(arrivals.writeStream.foreachBatch(step), os.path.join(root, "checkpoint"))
-    last = spark.read.parquet(held_root).agg(F.max("batch")).scalar()
-    return spark.read.parquet(judged_root).where(F.col("settled") | (F.col("batch") == last)).drop("settled", "batch")
+    last = spark.read.parquet(held_root).agg(F.max("batch")).first()[0]
+    judged = spark.read.parquet(judged_root)
+    result = judged.where(F.col("settled") | (F.col("batch") == last)).drop("settled", "batch")
+    late = spark.read.parquet(late_root)
+    if late.isEmpty():
+        return result
+
+    # Late rows can change the outcomes of all rows with their request ids.
+    ids = late.select(F.coalesce("reply.request_id", "request.request_id").alias("request_id")).distinct()
+    answers = rp.decode_rows(read_table(spark, "replies", replies_source)).join(ids, "request_id", "left_semi")
+    without_id = late.where("reply is not null and reply.request_id is null").select("reply.*")
+    asked = read_table(spark, "requests", requests_source).join(ids, "request_id", "left_semi")
+    again = judge(rp.deliveries(answers.unionByName(without_id)), asked.dropDuplicates(["request_id"]), END)
+    write_batch(again.drop("settled"), corrected_root, last)
+    corrected = spark.read.parquet(batch_folder(corrected_root, last))
+    if deliver:
+        before = spark.read.parquet(corrected_root).where(F.col("batch") < last)
+        known = judged.where("settled").select(judged_key.alias("key"), "outcome").unionByName(
+            before.select(judged_key.alias("key"), "outcome"))
+        new = corrected.withColumn("key", judged_key).join(known, ["key", "outcome"], "left_anti").drop("key")
+        deliver(new, LATE_BATCHES + last)
+    changed = corrected.select(judged_key.alias("key"))
+    return result.withColumn("key", judged_key).join(changed, "key", "left_anti").drop("key").unionByName(corrected)
 
 
 def correlate_stream(spark: SparkSession, replies_source: str, requests_source: str, root: str,
@@ -123,7 +152,8 @@ def ingest_replies_stream(spark: SparkSession, replies_source: str, requests_sou
 
     A reply without a request stays open until no request for it can come.
     Stored samples go to ``samples``, rejects with their outcome to ``rejects``.
-    Returns the outcome of every delivery that was not late.
+    A reject that a late request turns into a sample stays among the rejects too.
+    Returns the outcome of every delivery.
     """
     def judge(replies: DataFrame, requests: DataFrame, mark: int) -> DataFrame:
         judged = rp.outcomes(replies, rp.matched_reply_seqs(replies, requests, window_ms))

@@ -50,10 +50,11 @@ def test_reply_before_its_request_is_stored_and_state_is_freed(spark, scratch):
     assert run() == {1: "stored", 2: "unmatched", 3: "unmatched", 4: "stored"}
     assert newest(spark, root, "held").count() == 2
     add(spark, scratch, "replies", [reply(5, "a", T + 6000)])
-    assert 5 not in run()
+    assert run() == {1: "stored", 2: "unmatched", 3: "unmatched", 4: "stored", 5: "stored"}
+    assert run()[5] == "stored"
     assert [r.reply.reply_seq for r in newest(spark, root, "late").collect()] == [5]
     stored = spark.read.parquet(os.path.join(root, "samples"))
-    assert stored.count() == stored.select("id").distinct().count() == 2
+    assert stored.count() == stored.select("id").distinct().count() == 3
 
 
 def test_discovery_outcome_waits_for_the_reply(spark, scratch):
@@ -70,6 +71,29 @@ def test_discovery_outcome_waits_for_the_reply(spark, scratch):
     assert run() == {"a": "success", "b": "timeout"}
 
 
+def test_streams_equal_batch_if_files_are_not_in_time_order(spark, scratch, data_root):
+    reqs, reps = (os.path.join(scratch, n) for n in ("requests", "replies"))
+    for name, key, path in (("requests", "request_id", reqs), ("replies", "reply_seq", reps)):
+        table = read_table(spark, name, table_path(os.path.join(data_root, "sf0.01"), name))
+        table.repartition(3, key).write.parquet(path)
+    requests, replies = read_table(spark, "requests", reqs), read_table(spark, "replies", reps)
+
+    def rows(df, columns):
+        return sorted(map(repr, df.select(*columns).collect()))
+
+    got = live.correlate_stream(spark, reps, reqs, os.path.join(scratch, "c"))
+    want = rp.correlate_replies(replies, requests).where(discovery.within(discovery.POLL_TIMEOUT_MS))
+    assert rows(got, want.columns) == rows(want, want.columns)
+    got = live.ingest_replies_stream(spark, reps, reqs, os.path.join(scratch, "i"))
+    want = rp.classify(replies, requests, discovery.POLL_TIMEOUT_MS)
+    assert rows(got, want.columns) == rows(want, want.columns)
+    stored = spark.read.parquet(os.path.join(scratch, "i", "samples"))
+    assert stored.count() == stored.select("id").distinct().count() == want.where("outcome = 'stored'").count()
+    got = live.discovery_outcomes_stream(spark, reqs, reps, None, os.path.join(scratch, "d"))
+    want = discovery.discovery_outcomes(requests, replies, None).drop("result")
+    assert rows(got, want.columns) == rows(want, want.columns)
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 def test_streams_equal_batch(spark, scratch, data_root, size):
     base = os.path.join(data_root, size)
