@@ -132,6 +132,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     if names:
         raise ValueError(f"docs has columns named {sorted(names)}")
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("text is not null")
+    items = items.distinct()  # copies of an item would all be in one block
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, ceil(size / block_bytes))
     found = docs.withColumns({"n_words": F.lit(0).cast("bigint"),

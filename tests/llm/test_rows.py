@@ -78,6 +78,16 @@ def test_benchmark_items_equal_a_search(spark, block_bytes):
         assert row.items == sorted(keys - {None})
 
 
+def test_copies_of_a_benchmark_item_are_searched_once(spark, monkeypatch):
+    sizes, add = [], contamination._add_block
+    monkeypatch.setattr(contamination, "_add_block", lambda found, chosen, window: (
+        sizes.append(len(chosen)), add(found, chosen, window))[1])
+    benchmark = spark.createDataFrame([(1, "a b c d")] * 50 + [(2, "e f g h")], "item_id bigint, text string")
+    found = contamination.find_items(docs(spark, ["x a b c d"]).select("doc_id", "text"), benchmark, 4, 100)
+    assert {tuple(r["items"]) for r in found.where("doc_id is not null").collect()} == {(1,)}
+    assert sizes == [2]
+
+
 def test_cutting_words():
     assert without_spans("Ünd so, weiter und so fort.", [(1, 3)]) == "Ünd und so fort."
     assert without_spans("a b", [(0, 2), (1, 2)]) == ""
