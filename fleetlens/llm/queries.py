@@ -20,6 +20,7 @@ from fleetlens.llm import (
     near_vectors,
     passages,
     pieces,
+    quality,
     token_counts,
     toxicity,
 )
@@ -28,6 +29,7 @@ from fleetlens.sources.tables import table_path
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 TOXIC_FROM = 0.3  # score from which a text counts as toxic
+GOOD_FROM = 0.7  # score from which a text counts as good
 TOKEN_LIMIT = 2048
 
 
@@ -91,6 +93,15 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
                          (F.col("toxic_score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of each document, learned from the labelled ones that aren't held out."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    weights = quality.learn_quality(docs, table(spark, base_dir, "labels").where(~held_out()))
+    return quality.score_quality(docs, weights).select(
+        "doc_id", held_out().alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
 def token_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a model's context."""
     docs = table(spark, base_dir, "documents")
