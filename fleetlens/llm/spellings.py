@@ -27,9 +27,9 @@ LETTERS = "a-zÀ-ÿ"  # after A-Z were lower-cased
 HELD_WORDS = 1 << 17  # different words that a task counts before it hands them on
 COORDINATES = 64  # letters are folded onto so many counts, which never moves two words apart
 CELL_WORDS = 1 << 13  # words in a cell, about
-SAMPLE_WORDS = 1 << 16  # words that the upper tree's splits are chosen from
-LEAF_WORDS = 32
-MOST_SAME = 4  # a split asks for at most so many equal letters
+SAMPLE_WORDS = 1 << 16  # words that the upper tree's splits are chosen from, about
+LEAF_WORDS = 64
+MOST_SAME = 3  # equal letters of a word that count, at most
 RATIO = 5  # how much more frequent a word's form is
 
 
@@ -69,6 +69,15 @@ def letter_counts(words: list[str]) -> np.ndarray:
     return np.minimum(counts, 255).astype(np.uint8)
 
 
+def letter_steps(counts: np.ndarray) -> np.ndarray:
+    """A one for each letter and each number up to its count, at most ``MOST_SAME``.
+
+    Products of two such rows count what words have in common, so one matrix product
+    gives all distances between two sets of words. Higher counts can only seem nearer.
+    """
+    return np.concatenate([counts > most for most in range(MOST_SAME)], 1).astype(np.float32)
+
+
 class LetterTree:
     """A k-d tree over letter counts. Leaves are numbered from 0; ``members`` holds the points in each."""
 
@@ -146,11 +155,15 @@ class Cell:
         self.counts = letter_counts(words)
         self.letters = code_points(words)[0].reshape(len(words), -1)
         self.tree = LetterTree(self.counts, LEAF_WORDS)
+        self.steps = letter_steps(self.counts)
+        self.size = self.steps.sum(1)
 
     def near(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places of near words, in ``words`` (all of one length) and in the cell."""
         letters, lengths = code_points(words)
         letters, counts = letters.reshape(len(words), -1), letter_counts(words)
+        steps = letter_steps(counts)
+        size = steps.sum(1)
         reach = 2 if lengths[0] == self.letters.shape[1] else 1
         for leaf, some in self.tree.search(counts, reach):
             members = self.tree.members[leaf]
@@ -158,8 +171,8 @@ class Cell:
                 mine = members[part:part + 4 * LEAF_WORDS]
                 for start in range(0, len(some), 4096):
                     theirs = some[start:start + 4096]
-                    away = np.abs(counts[theirs, None].astype(np.int16) - self.counts[None, mine]).sum(2)
-                    a, b = np.nonzero(away <= reach)
+                    common = steps[theirs] @ self.steps[mine].T
+                    a, b = np.nonzero(2 * common >= size[theirs, None] + (self.size[mine] - reach))
                     a, b = theirs[a], mine[b]
                     pair = letters[a], self.letters[b]
                     fits = one_edit_apart(*(pair if pair[0].shape[1] <= pair[1].shape[1] else pair[::-1]))
@@ -169,11 +182,12 @@ class Cell:
 def plant_trees(words: DataFrame, cell_words: int, sample_words: int) -> dict[int, LetterTree]:
     """For each word length, a tree whose leaves hold about ``cell_words`` of the words.
 
-    Its splits come from a sample of bounded size. They decide only where words are
-    searched: every word is in a leaf, whether sampled or not.
+    Its splits come from about ``sample_words`` words, chosen by their hashes. They decide
+    only where words are searched: every word is in a leaf, whether chosen or not.
     """
     total = words.count()
-    sample = [r.word for r in words.select("word").orderBy(F.xxhash64("word"), "word").limit(sample_words).collect()]
+    chosen = F.pmod(F.xxhash64("word"), F.lit(max(total, 1))) < sample_words
+    sample = [r.word for r in words.where(chosen).select("word").collect()]
     of_length: dict[int, list[str]] = {}
     for word in sample:
         of_length.setdefault(len(word), []).append(word)
