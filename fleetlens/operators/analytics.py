@@ -21,6 +21,17 @@ CPU = "current_cpu_usage"
 DEC = mx.PERCENT
 
 
+def metrics_of(samples: DataFrame, columns: list[str]) -> DataFrame:
+    """``id, monitor_id, fetched_at`` and the typed metrics ``columns`` of samples.
+
+    A table that stores the typed metrics is read as it is; documents are parsed.
+    """
+    names = ["id", "monitor_id", "fetched_at"]
+    if set(columns) <= set(samples.columns):
+        return samples.select(*names, *columns)
+    return mx.with_metrics(samples.select(*names, "system_info"), columns=columns).drop("system_info")
+
+
 def extract_metrics(samples: DataFrame) -> DataFrame:
     """The fourteen typed metrics of every sample, one row per sample."""
     base = samples.select("id", "monitor_id", "fetched_at", "system_info")
@@ -30,7 +41,7 @@ def extract_metrics(samples: DataFrame) -> DataFrame:
 def memory_pressure(samples: DataFrame, max_free_bytes: int = mx.LOW_FREE_BYTES) -> DataFrame:
     """Samples with under ``max_free_bytes`` free and over 90% of installed memory committed."""
     cols = ["system_name", "memory_free_bytes", "committed_memory_bytes", "total_memory_bytes"]
-    typed = mx.with_metrics(samples.select("id", "monitor_id", "fetched_at", "system_info"), columns=cols)
+    typed = metrics_of(samples, cols)
     cond = mx.memory_pressure_condition(F.col("memory_free_bytes"), F.col("committed_memory_bytes"),
                                         F.col("total_memory_bytes"), max_free_bytes)
     return typed.filter(cond).select("id", "monitor_id", *cols, "fetched_at")
@@ -44,9 +55,7 @@ def cpu_sequence(samples: DataFrame, columns: list[str] | None = None) -> DataFr
     then id.
     """
     wanted = list(dict.fromkeys([CPU] + (columns or [])))
-    typed = mx.with_metrics(samples.select("id", "monitor_id", "fetched_at", "system_info"), columns=wanted)
-    typed = typed.drop("system_info")
-    return ordered_scan(typed, "monitor_id", SAMPLE_ORDER, sample_segment(), lag_columns=[CPU])
+    return ordered_scan(metrics_of(samples, wanted), "monitor_id", SAMPLE_ORDER, sample_segment(), lag_columns=[CPU])
 
 
 def cpu_deltas(samples: DataFrame) -> DataFrame:
@@ -89,24 +98,37 @@ def spike_counts_by_monitor(samples: DataFrame, threshold: int = mx.SPIKE_POINTS
             .agg(F.count(F.lit(1)).alias("spikes"), F.max(_rise().cast(DEC)).alias("max_rise")))
 
 
+TOP_COLUMNS = ["system_name", CPU, "previous_cpu_usage", "cpu_spike", "fetched_at"]
+
+
+def cpu_changes(samples: DataFrame) -> DataFrame:
+    """The CPU change of each sample whose document has the key SystemCPUPercent, from the one before of the same kind.
+
+    A null reading counts as 0, and so does a missing one before the first.
+    """
+    if "has_cpu" in samples.columns:
+        base = samples.where("has_cpu")
+    else:
+        base = samples.where(mx.has_key(F.col("system_info"), "SystemCPUPercent"))
+    typed = metrics_of(base, ["system_name", CPU]).withColumn(CPU, F.coalesce(F.col(CPU), F.lit(0).cast(DEC)))
+    seq = ordered_scan(typed, "monitor_id", SAMPLE_ORDER, sample_segment(), lag_columns=[CPU])
+    prev = F.coalesce(F.col(f"prev_{CPU}"), F.lit(0).cast(DEC))
+    return seq.select("id", "system_name", CPU, prev.alias("previous_cpu_usage"),
+                      (F.col(CPU) - prev).cast(DEC).alias("cpu_spike"), "fetched_at")
+
+
+def largest_changes(changes: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` largest changes; ties go to the higher id."""
+    return changes.orderBy(F.col("cpu_spike").desc(), F.col("id").desc()).limit(k)
+
+
 def top_cpu_spikes(samples: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` largest CPU changes between consecutive readings over the whole fleet.
 
-    Only samples whose document has the key SystemCPUPercent take part (a
-    null value reads as 0). Falls count too, so a change may be negative.
-    Ties go to the higher id. Spark plans the sort-and-limit as a
+    Falls count too, so a change may be negative. Spark plans the sort-and-limit as a
     per-partition top-k followed by a merge of ``k`` rows per partition.
     """
-    base = samples.select("id", "monitor_id", "fetched_at", "system_info") \
-        .filter(mx.has_key(F.col("system_info"), "SystemCPUPercent"))
-    typed = mx.with_metrics(base, columns=["system_name", CPU]).drop("system_info")
-    typed = typed.withColumn(CPU, F.coalesce(F.col(CPU), F.lit(0).cast(DEC)))
-    seq = ordered_scan(typed, "monitor_id", SAMPLE_ORDER, sample_segment(), lag_columns=[CPU])
-    prev = F.coalesce(F.col(f"prev_{CPU}"), F.lit(0).cast(DEC))
-    scored = seq.select("id", "system_name", CPU, prev.alias("previous_cpu_usage"),
-                        (F.col(CPU) - prev).cast(DEC).alias("cpu_spike"), "fetched_at")
-    top = scored.orderBy(F.col("cpu_spike").desc(), F.col("id").desc()).limit(k)
-    return top.select("system_name", CPU, "previous_cpu_usage", "cpu_spike", "fetched_at")
+    return largest_changes(cpu_changes(samples), k).select(TOP_COLUMNS)
 
 
 def memory_pressure_episodes(samples: DataFrame) -> DataFrame:

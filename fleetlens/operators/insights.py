@@ -36,6 +36,18 @@ def cpu_anomaly_scores(samples: DataFrame, threshold: float = Z_THRESHOLD) -> Da
                     z.alias("z_score"), F.coalesce(F.abs(z) > F.lit(threshold), F.lit(False)).alias("is_anomaly"))
 
 
+def monitor_cpu_zscores(samples: DataFrame) -> DataFrame:
+    """Every sample with the mean and population deviation of its monitor's readings, and its distance in deviations."""
+    typed = mx.with_metrics(samples.select("id", "monitor_id", "fetched_at", "system_info"), columns=[CPU]).drop("system_info")
+    reading = F.col(CPU).cast("double")
+    base = typed.groupBy("monitor_id").agg(F.avg(reading).alias("mean_cpu"), F.stddev_pop(reading).alias("stddev_cpu"),
+                                           (F.min(CPU) < F.max(CPU)).alias("differs"))
+    score = F.when(F.col("differs"), (reading - F.col("mean_cpu")) / F.col("stddev_cpu"))
+    return typed.join(base, "monitor_id").select(
+        "id", "monitor_id", "fetched_at", CPU, "mean_cpu", F.when(F.col("differs"), F.col("stddev_cpu")).when(
+            F.col("mean_cpu").isNotNull(), 0.0).alias("stddev_cpu"), score.alias("zscore"))
+
+
 def memory_exhaustion_forecast(samples: DataFrame, window_ms: int = FORECAST_WINDOW_MS,
                                low_free_bytes: int = mx.LOW_FREE_BYTES) -> DataFrame:
     """When each monitor's free memory will cross ``low_free_bytes``, from its recent linear trend.

@@ -159,18 +159,20 @@ OUTCOMES = ["blank", "malformed", "health", "unmatched", "discovery", "other_typ
             "invalid_sample", "stored"]
 
 
-def matched_reply_seqs(decoded: DataFrame, requests: DataFrame, match_window_ms: int | None = None) -> DataFrame:
-    """reply_seq of decoded deliveries whose requestID was issued (within the window when given)."""
-    req = issued(requests).select("request_id", "sent_at")
-    d = decoded.filter(F.col("request_id").isNotNull()).select("reply_seq", "request_id", "received_at")
-    if match_window_ms is None:
-        hits = d.join(req.select("request_id"), "request_id", "left_semi")
-    else:
-        within = ((F.col("d.request_id") == F.col("r.request_id"))
-                  & (F.col("r.sent_at") <= F.col("d.received_at"))
-                  & (F.col("d.received_at") <= F.col("r.sent_at") + F.lit(match_window_ms)))
-        hits = d.alias("d").join(req.alias("r"), within, "left_semi")
-    return hits.select("reply_seq").withColumn("_issued", F.lit(True))
+ABSENT_ID_BUCKETS = 256
+
+
+def with_issued(decoded: DataFrame, requests: DataFrame, match_window_ms: int | None = None) -> DataFrame:
+    """Add ``issued``: whether a request has the delivery's requestID (and was sent within the window when given).
+
+    Deliveries without a requestID are spread over the join's partitions, however many they are.
+    """
+    sent = issued(requests).select("request_id", F.lit(0).alias("bucket"), "sent_at", F.lit(True).alias("known"))
+    bucket = F.when(F.col("request_id").isNull(), F.pmod("reply_seq", F.lit(ABSENT_ID_BUCKETS)).cast("int")).otherwise(0)
+    joined = decoded.withColumn("bucket", bucket).join(sent, ["request_id", "bucket"], "left")
+    in_time = F.lit(True) if match_window_ms is None else F.col("received_at").between(
+        F.col("sent_at"), F.col("sent_at") + match_window_ms)
+    return joined.withColumn("issued", F.coalesce(F.col("known") & in_time, F.lit(False))).drop("bucket", "sent_at", "known")
 
 
 def classify(replies: DataFrame, requests: DataFrame, match_window_ms: int | None = None) -> DataFrame:
@@ -179,21 +181,18 @@ def classify(replies: DataFrame, requests: DataFrame, match_window_ms: int | Non
     With ``match_window_ms`` a reply matches only a request with the same id
     sent at most that long before it was received (and not after it).
     """
-    d = decode(replies)
-    return outcomes(d, matched_reply_seqs(d, requests, match_window_ms))
+    return outcomes(with_issued(decode(replies), requests, match_window_ms))
 
 
-def outcomes(d: DataFrame, hits: DataFrame) -> DataFrame:
-    """Outcome, monitor id, payload and fetch time of decoded deliveries ``d``."""
-    matched = d.join(hits, "reply_seq", "left")
-    is_matched = F.coalesce(F.col("_issued"), F.lit(False))
+def outcomes(matched: DataFrame) -> DataFrame:
+    """Outcome, monitor id, payload and fetch time of decoded deliveries with ``issued``."""
     rtype = F.lower(F.col("request_type"))
     pl = payload(F.col("status"))
     bad_monitor = F.col("monitor_id_present") & F.col("monitor_id").isNull()
     outcome = (F.when(F.col("blank"), F.lit("blank"))
                .when(~F.col("decoded") | F.col("status").isNull(), F.lit("malformed"))
                .when(F.col("status") == F.lit(HEALTH_STATUS), F.lit("health"))
-               .when(~is_matched, F.lit("unmatched"))
+               .when(~F.col("issued"), F.lit("unmatched"))
                .when(F.coalesce(rtype == F.lit("discovery"), F.lit(False)), F.lit("discovery"))
                .when(F.coalesce(rtype != F.lit("provisioning"), F.lit(True)), F.lit("other_type"))
                .when(pl.isNull(), F.lit("empty_payload"))

@@ -67,10 +67,14 @@ MATERIALIZED_COLUMNS = ["id", "monitor_id", "fetched_at", "fetched_date", "is_er
 
 
 def typed_samples(samples: DataFrame) -> DataFrame:
-    """Samples with their typed metrics, error flag and UTC fetch date."""
+    """Samples with their typed metrics, error flag and UTC fetch date.
+
+    ``has_cpu`` tells a null CPU reading from a missing one.
+    """
     typed = mx.with_metrics(samples.select("id", "monitor_id", "fetched_at", "system_info"))
     return typed.select("id", "monitor_id", "fetched_at", utc_day(F.col("fetched_at")).alias("fetched_date"),
-                        mx.lacks_all_metrics(F.col("system_info")).alias("is_error"), "system_info",
+                        mx.lacks_all_metrics(F.col("system_info")).alias("is_error"),
+                        mx.has_key(F.col("system_info"), "SystemCPUPercent").alias("has_cpu"), "system_info",
                         *mx.METRIC_OUTPUT)
 
 

@@ -5,13 +5,16 @@ The sample table is a Parquet folder laid out as
 writes one new ``batch=`` folder in overwrite mode, so a retried or
 restarted append replaces its own files and never adds a sample twice, and
 it never touches the files of earlier batches, which it may be reading.
-Readers see the union of all batches; filters on ``fetched_date`` prune
-folders as usual.
+Filters on ``fetched_date`` prune folders as usual.
+
+``<root>/_batches`` has one row for each finished batch: its place in the order
+of appends, its rows, and the range of ids set aside for it. The next append takes
+its ids from there, without reading samples. Readers see the batches listed there,
+so one that stopped halfway shows nothing until it is done again.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,13 +48,6 @@ def split_samples(checked: DataFrame, accepted_path: str, rejected_path: str) ->
     checked.filter(~F.col("accepted")).write.mode("overwrite").parquet(rejected_path)
 
 
-def batch_digest(df: DataFrame, columns: list[str]) -> str:
-    """A deterministic id for a batch of rows: row count plus an order-free hash sum."""
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("h")).first()
-    return hashlib.sha256(f"{row['n']}:{row['h']}".encode()).hexdigest()[:24]
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm
@@ -64,41 +60,63 @@ def batch_path(root: str, batch_id: str) -> str:
     return os.path.join(root, f"batch={batch_id}")
 
 
-def write_batch(rows: DataFrame, root: str, batch_id: str) -> None:
+BATCH_LOG = "batch string, number bigint, first_id bigint, last_id bigint, samples bigint"
+
+
+def batch_log(spark: SparkSession, root: str) -> DataFrame:
+    """The finished batches of a sample table, one short row each."""
+    path = os.path.join(root, "_batches")
+    reader = spark.read.schema(BATCH_LOG)
+    return reader.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], BATCH_LOG)
+
+
+def write_batch(rows: DataFrame, root: str, batch_id: str, ids: tuple[int, int] | None = None) -> None:
     """Write one batch of samples (id, monitor_id, system_info, fetched_at) under ``root``.
 
     The batch folder is overwritten as a whole, which makes the write
     idempotent; rows are range-partitioned on (day, monitor, time) so each
-    file is a sorted slice and no day goes through a single task.
+    file is a sorted slice and no day goes through a single task. ``ids`` is
+    the first and last id set aside for the batch, by default those it has.
     """
+    spark = rows.sparkSession
     out = rows.select(*SAMPLE_COLUMNS).withColumn("fetched_date", utc_day(F.col("fetched_at")))
-    (out.repartitionByRange("fetched_date", "monitor_id", F.col("fetched_at").asc_nulls_last(), "id")
-     .sortWithinPartitions("fetched_date", "monitor_id", F.col("fetched_at").asc_nulls_last(), "id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("fetched_date").parquet(batch_path(root, batch_id)))
-
-
-def read_sample_table(spark: SparkSession, root: str, exclude_batch: str | None = None) -> DataFrame:
-    """All batches of a sample table (optionally without one batch)."""
-    df = spark.read.schema(f"{TABLE_DDL['systemdata']}, batch string, fetched_date date").parquet(root)
-    if exclude_batch is not None:
-        df = df.filter(F.col("batch") != F.lit(exclude_batch))
-    return df
+    order = ["fetched_date", "monitor_id", F.col("fetched_at").asc_nulls_last(), "id"]
+    (out.repartitionByRange(*order).sortWithinPartitions(*order)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("fetched_date")
+     .parquet(batch_path(root, batch_id)))
+    written = spark.read.schema("id bigint").parquet(batch_path(root, batch_id))
+    least, most, count = written.agg(F.min("id"), F.max("id"), F.count("*")).first()
+    first, last = ids or (least or 1, most or 0)
+    log = batch_log(spark, root)
+    known = log.where(F.col("batch") == batch_id).select("number").first()
+    number = known.number if known else log.agg(F.coalesce(F.max("number"), F.lit(0))).first()[0] + 1
+    spark.createDataFrame([(number, first, last, count)], BATCH_LOG.split(", ", 1)[1]).coalesce(1).write.mode(
+        "overwrite").option("partitionOverwriteMode", "static").parquet(batch_path(os.path.join(root, "_batches"), batch_id))
+
+
+def read_sample_table(spark: SparkSession, root: str) -> DataFrame:
+    """The samples of all finished batches."""
+    finished = [r.batch for r in batch_log(spark, root).select("batch").collect()]
+    table = spark.read.schema(f"{TABLE_DDL['systemdata']}, batch string, fetched_date date").parquet(root)
+    return table.where(F.col("batch").isin(finished))
 
 
 def append_samples(spark: SparkSession, new_samples: DataFrame, root: str, batch_id: str,
                    order_col: str = "reply_seq") -> None:
     """Append ``new_samples`` (monitor_id, system_info, fetched_at, ``order_col``) as batch ``batch_id``.
 
-    New ids are the highest id in the other batches plus the rank of
-    ``order_col`` offset to start at 1, so they are unique across the table
-    and the same on every retry of the batch. Only two scalars are computed
-    for this (no global sort).
+    New ids follow ``order_col`` from one above the highest id set aside so far, so
+    they are unique across the table. A batch that is written again keeps its ids,
+    unless it has grown beyond them.
     """
-    if path_exists(spark, root):
-        others = read_sample_table(spark, root, exclude_batch=batch_id)
-        top = others.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
+    low, high = new_samples.agg(F.min(order_col), F.max(order_col)).first()
+    span = -1 if low is None else high - low
+    log = batch_log(spark, root)
+    mine = log.where(F.col("batch") == batch_id).first()
+    if mine and span <= mine.last_id - mine.first_id:
+        first, last = mine.first_id, mine.last_id
     else:
-        top = F.lit(0).cast("bigint")
-    low = new_samples.agg(F.min(order_col)).scalar()
-    rows = new_samples.withColumn("id", top + (F.col(order_col) - low) + F.lit(1))
-    write_batch(rows, root, batch_id)
+        first = log.agg(F.coalesce(F.max("last_id"), F.lit(0))).first()[0] + 1
+        last = first + span
+    rows = new_samples.withColumn("id", F.col(order_col) - F.lit(low or 0) + F.lit(first))
+    write_batch(rows, root, batch_id, (first, last))

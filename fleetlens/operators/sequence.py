@@ -41,8 +41,9 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[str], segment: Column,
     For each name ``c`` in ``lag_columns`` adds ``prev_<c>``: the value of
     ``c`` on the preceding row of the same key in ``order`` (NULL on the
     key's first row). Adds ``_position``: the 1-based rank of the row within
-    its key. For each boolean column ``f`` in ``count_flags`` adds
-    ``cum_<f>``: how many rows up to and including this one have ``f`` true.
+    its key. For each boolean or integer column ``f`` in ``count_flags`` adds
+    ``cum_<f>``: how many rows up to and including this one have ``f`` true, or
+    the sum of their values.
 
     ``order`` names columns, ascending with nulls last. It must be a total order
     within a key (end it with a unique column) so that results do not depend on
@@ -91,6 +92,12 @@ def id_segment(id_col: str, block: int = ID_BLOCK) -> Column:
     return F.floor(F.col(id_col) / F.lit(block))
 
 
+def time_segment(time_col: str, span_ms: int = SEGMENT_MS) -> Column:
+    """Spans of time; rows without a time come last."""
+    span = F.floor(F.col(time_col) / F.lit(span_ms))
+    return F.struct(span.isNull().alias("untimed"), F.coalesce(span, F.lit(0)).alias("part"))
+
+
 # Samples of one monitor in time order; those without a time come last, by id.
 SAMPLE_ORDER = ["fetched_at", "id"]
 

@@ -1,9 +1,9 @@
 """Session settings and shared output folders.
 
-Jobs that write (sinks, checkpoints, new table versions) place their files
-under the folder named by ``spark.checkpoint.dir``. On a cluster that setting
-points at shared storage; it is only filled in here when it is missing, as it
-is in local runs and tests.
+Jobs that write (sinks, checkpoints, new table versions) take the folder to write
+to. Without one they place their files under the folder named by
+``spark.checkpoint.dir``, which points at shared storage on a cluster. Only a local
+session may leave it out; its files then go to a temporary folder.
 """
 
 from __future__ import annotations
@@ -42,21 +42,22 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and job outputs.
+# Temporary folders of local sessions, by application.
+_local_roots: dict[str, str] = {}
+
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset
-    (local runs, tests) a fresh folder is made and recorded in the session.
-    """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and intermediate tables."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or _local_roots.get(context.applicationId)
     if not root:
-        root = tempfile.mkdtemp(prefix="fleetlens-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+        root = _local_roots[context.applicationId] = tempfile.mkdtemp(prefix="fleetlens-")
+    context.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 
 
-def output_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
-    """A folder for one run of one job under the shared checkpoint root."""
-    run = run_id or uuid.uuid4().hex[:12]
-    return os.path.join(checkpoint_root(spark), job, run)
+def output_dir(spark: SparkSession, job: str, root: str | None = None) -> str:
+    """The folder that a job writes to: the one the caller names, or a fresh one under the shared folder."""
+    return root or os.path.join(checkpoint_root(spark), job, uuid.uuid4().hex[:12])

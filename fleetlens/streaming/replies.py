@@ -156,7 +156,7 @@ def ingest_replies_stream(spark: SparkSession, replies_source: str, requests_sou
     Returns the outcome of every delivery.
     """
     def judge(replies: DataFrame, requests: DataFrame, mark: int) -> DataFrame:
-        judged = rp.outcomes(replies, rp.matched_reply_seqs(replies, requests, window_ms))
+        judged = rp.outcomes(rp.with_issued(replies, requests, window_ms))
         return judged.withColumn("settled", (F.col("outcome") != "unmatched")
                                  | F.col("fetched_at").isNull() | (F.col("fetched_at") < mark))
 

@@ -8,10 +8,7 @@ from fleetlens.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", 8, app_name="fleetlens-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="fleetlens-tests-"))
-    yield s
+    return build_session("local[4]", 8, app_name="fleetlens-tests")
 
 
 @pytest.fixture(scope="session")
