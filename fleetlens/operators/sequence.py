@@ -87,6 +87,25 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[str], segment: Column,
     return out.drop(*drop)
 
 
+def latest_before(df: DataFrame, key: str, order: str, column: str, block: int = ID_BLOCK) -> DataFrame:
+    """Add ``latest_<column>``: the last value that isn't null on earlier rows of the same key.
+
+    ``order`` is an integer column, unique within a key. As in :func:`ordered_scan`, a key's
+    rows are taken in blocks, and a small table carries values from block to block.
+    """
+    rows = df.withColumn(SEGMENT, F.struct(F.col(key).alias("key"), id_segment(order, block).alias("part")))
+    inside = Window.partitionBy(SEGMENT).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = rows.withColumn("_local", F.last(column, ignorenulls=True).over(inside))
+    ends = rows.where(F.col(column).isNotNull()).groupBy(SEGMENT).agg(F.max_by(column, order).alias("_end"))
+    across = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (rows.select(SEGMENT).distinct().join(ends, SEGMENT, "left")
+             .select(SEGMENT, "_end", F.col(f"{SEGMENT}.key").alias("_key"), F.col(f"{SEGMENT}.part").alias("_part"))
+             .select(SEGMENT, F.last("_end", ignorenulls=True).over(across).alias("_carried")))
+    # Keys that are null match nothing, and need nothing.
+    return (local.join(parts, SEGMENT, "left").withColumn(f"latest_{column}", F.coalesce("_local", "_carried"))
+            .drop(SEGMENT, "_local", "_carried"))
+
+
 def id_segment(id_col: str, block: int = ID_BLOCK) -> Column:
     """Blocks of consecutive ids."""
     return F.floor(F.col(id_col) / F.lit(block))
