@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,21 +31,39 @@ MARGIN = 60  # words beyond a chain that are compared too
 REACH = 24  # words between seeds of a pair; over more, a gap costs more than a seed earns
 PARTNERS = 3  # seeds after each that make a pair with it
 STEP = 9  # words between the seeds that stand for a run of equal words
+SLACK = 0.15  # how far the share of equal words may fall for a while inside a passage
 PASSAGES = ("doc_id bigint, first_word int, end_word int, source_id bigint, source_first int, source_end int, "
-            "similarity double")
+            "similarity double, words_print bigint")
 
 
-def pick_seeds(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the seeds of a text; runs of one repeated seed give one."""
+def seed_windows(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places and hashes of the seeds of a text, and which of them each SPREAD neighbouring hashes give.
+
+    Runs of one repeated seed give one.
+    """
     if len(tokens) < SEED:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
     hashes = shingles(tokens, SEED)
-    width = min(SPREAD, len(hashes))
-    near = np.lib.stride_tricks.sliding_window_view(hashes, width).argmin(1)
-    at = np.unique(near + np.arange(len(near)))
+    near = np.lib.stride_tricks.sliding_window_view(hashes, min(SPREAD, len(hashes))).argmin(1)
+    at, window = np.unique(near + np.arange(len(near)), return_inverse=True)
     found = hashes[at]
     new = np.concatenate(([True], found[1:] != found[:-1]))
-    return at[new], found[new]
+    return at[new], found[new], (np.cumsum(new) - 1)[window]
+
+
+def pick_seeds(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the seeds of a text."""
+    return seed_windows(tokens)[:2]
+
+
+def run_hashes(tokens: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each run of ``size`` words, put together from runs of half the size."""
+    out, width = mix(tokens), 1
+    while width < size:
+        step = min(width, size - width)
+        out = mix(mix(out[:len(out) - step]) + out[step:])
+        width += step
+    return out
 
 
 def find_seeds(texts: DataFrame) -> DataFrame:
@@ -73,8 +92,9 @@ def pick_runs(tokens: np.ndarray, shared: np.ndarray, common: np.ndarray,
     ``shared`` are the text's seeds that other texts have, ``common`` those in three
     texts or more. Without a common seed, the seeds alone lead to the only other text.
     """
-    at, seeds = pick_seeds(tokens)
+    at, seeds, window = seed_windows(tokens)
     often, known = np.isin(seeds, common), np.isin(seeds, shared)
+    known_window, often_window = known[window], often[window]
     at, seeds, often = at[known], seeds[known], often[known]
     runs, places, gaps = [], [], []
     for k in range(1, PARTNERS + 1):
@@ -89,14 +109,12 @@ def pick_runs(tokens: np.ndarray, shared: np.ndarray, common: np.ndarray,
     if len(tokens) >= least > SEED:
         whole = np.ones(len(tokens) - least + 1, bool)
         if inside > 0:
-            hashes = shingles(tokens, SEED)
-            smallest = np.lib.stride_tricks.sliding_window_view(hashes, SPREAD).min(1)
-            for wanted, count in ((shared, inside), (common, 1)):
-                found = np.concatenate(([0], np.cumsum(np.isin(smallest, wanted))))
+            for wanted, count in ((known_window, inside), (often_window, 1)):
+                found = np.concatenate(([0], np.cumsum(wanted)))
                 whole &= found[inside:] - found[:-inside] >= count
         if whole.any():
             places.append(np.flatnonzero(whole))
-            runs.append(shingles(tokens, least)[whole])
+            runs.append(run_hashes(tokens, least)[whole])
             gaps.append(np.full(len(places[-1]), least - SEED))
     return np.concatenate(runs), np.concatenate(places), np.concatenate(gaps)
 
@@ -219,26 +237,61 @@ def align(a: np.ndarray, b: np.ndarray, at: np.ndarray, source: np.ndarray, simi
         hit[at[k]:at[k + 1]] = common_words(a[at[k]:at[k + 1]], b[source[k]:source[k + 1]])
     size = min(len(a) - at[-1], len(b) - source[-1])
     hit[at[-1]:at[-1] + size] = a[at[-1]:at[-1] + size] == b[source[-1]:source[-1] + size]
-    # Parts where equal words outweigh the others at the wanted similarity.
+    return equal_parts(hit, similarity, least)
+
+
+def equal_parts(hit: np.ndarray, similarity: float, least: int) -> list[tuple[int, int, float]]:
+    """Parts of ``hit`` whose share of marks is ``similarity`` or more: start, end and share.
+
+    A part ends where it falls behind a somewhat lower share for good, so words beyond a
+    passage don't count. Of each part, the longest stretch with the wanted share is taken.
+    """
     out, start, total, best, end = [], 0, 0.0, 0.0, 0
+    low = similarity - SLACK
     for k, same in enumerate((*hit.tolist(), None)):
-        total += -np.inf if same is None else 1 - similarity if same else -similarity
+        total += -np.inf if same is None else 1 - low if same else -low
         if total < -1e-9:
             if end - start >= least:
-                out.append((start, end, float(hit[start:end].mean())))
+                first, last = longest_stretch(hit[start:end], similarity)
+                if last - first >= least:
+                    out.append((start + first, start + last, float(hit[start + first:start + last].mean())))
             start, total, best, end = k + 1, 0.0, 0.0, k + 1
         elif same and total >= best - 1e-9:
             best, end = total, k + 1
     return out
 
 
+def longest_stretch(hit: np.ndarray, share: float) -> tuple[int, int]:
+    """Start and end of the longest stretch between two marks in which at least ``share`` are marks."""
+    surplus = np.concatenate(([0.0], np.cumsum(hit - share)))
+    starts, ends = np.flatnonzero(hit), np.flatnonzero(hit) + 1
+    if not len(starts):
+        return 0, 0
+    # From each start, the last end whose surplus is no lower; those after it only fall further.
+    highest = np.maximum.accumulate(surplus[ends][::-1])[::-1]
+    last = np.searchsorted(-highest, -(surplus[starts] - 1e-9), "right") - 1
+    size = ends[last] - starts
+    best = int(size.argmax())
+    return int(starts[best]), int(ends[last[best]])
+
+
+def shortened(text: str | None, prints: Fingerprints) -> np.ndarray:
+    """Two bytes of the hash of each word."""
+    return prints.of(words(text)).astype(np.uint16)
+
+
+def words_print(words: np.ndarray) -> int:
+    """A hash of short words, to know a passage again."""
+    return int(np.uint64(xxhash.xxh3_64_intdigest(np.ascontiguousarray(words).tobytes())).astype(np.int64))
+
+
 def short_words(docs: DataFrame) -> DataFrame:
     """``doc_id, words``: two bytes of each word's hash. Runs of words differ in them almost surely."""
 
     def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints = Fingerprints()
         for batch in portions(batches):
-            short = [prints.of(words(t.as_py())).astype(np.uint16).tobytes() for t in batch.column("text")]
+            short = [shortened(t.as_py(), prints).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(short, pa.binary())], ["doc_id", "words"])
 
     return docs.mapInArrow(shorten, "doc_id bigint, words binary")
@@ -246,7 +299,7 @@ def short_words(docs: DataFrame) -> DataFrame:
 
 def chain_seeds(texts: DataFrame, least_words: int) -> DataFrame:
     """``doc_id, source_id`` and the places of chained seeds in both, for passages that may be long enough."""
-    seeds = find_seeds(texts)
+    seeds = saved(find_seeds(texts), "seeds")
     first_at = F.when(F.col("first"), F.col("doc_id"))
     shared = (seeds.groupBy("seed").agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), F.min_by("at", first_at).alias("source_at"),
@@ -256,7 +309,7 @@ def chain_seeds(texts: DataFrame, least_words: int) -> DataFrame:
     known = (found.groupBy("doc_id").agg(F.collect_set("seed").alias("shared"),
                                          F.collect_set(F.when(F.col("common"), F.col("seed"))).alias("common"))
              .where("size(common) > 0"))
-    runs = find_runs(texts.join(known, "doc_id"), least_words)
+    runs = saved(find_runs(texts.join(known, "doc_id"), least_words), "runs")
     first_run = (runs.groupBy("run").agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), F.min_by("at", first_at).alias("source_at"),
         F.min_by("gap", first_at).alias("source_gap")).where("source_id < last").drop("last"))
@@ -298,8 +351,8 @@ def shared_passages(docs: DataFrame, least_words: int = 50, similarity: float =
     few words that they give one seed. With differences it is found if two of its seeds
     or a pair of them lead to one document that has it; where other documents before
     have all of these, it can be missed. Returns ``doc_id, first_word, end_word,
-    source_id, source_first, source_end, similarity`` (the source's places are those
-    of the chain). The first document with a passage has no row for it, so removing
+    source_id, source_first, source_end, similarity, words_print`` (the source's places are
+    those of the chain; the last is a hash of the words, for texts that share an id). The first document with a passage has no row for it, so removing
     what is returned keeps every passage once. Rows without text or id have none.
     """
     texts = saved(short_words(docs.select("doc_id", "text").where("doc_id is not null and text is not null")),
@@ -325,21 +378,34 @@ def shared_passages(docs: DataFrame, least_words: int = 50, similarity: float =
                 if at[-1] >= len(a) or source[-1] >= len(b):
                     continue  # another text with the same id
                 out += [(r["doc_id"], s + r["a_low"], e + r["a_low"], r["source_id"], r["source_at"][0],
-                         r["source_at"][-1] + SEED, like) for s, e, like in align(a, b, at, source, similarity, least_words)]
-            columns = list(zip(*out)) or [[]] * 7
-            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64()]
+                         r["source_at"][-1] + SEED, like, words_print(a[s:e]))
+                        for s, e, like in align(a, b, at, source, similarity, least_words)]
+            columns = list(zip(*out)) or [[]] * 8
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, kinds)],
-                ["doc_id", "first_word", "end_word", "source_id", "source_first", "source_end", "similarity"])
+                ["doc_id", "first_word", "end_word", "source_id", "source_first", "source_end", "similarity", "words_print"])
 
     return both.mapInArrow(compare, PASSAGES).distinct()
 
 
+def cut_passages(text: str, spans: list[dict], prints: Fingerprints) -> str:
+    """Cut those spans that the text has: another text may have the same id."""
+    tokens = shortened(text, prints)
+    found = [(s["first_word"], s["end_word"]) for s in spans
+             if words_print(tokens[s["first_word"]:s["end_word"]]) == s["words_print"]]
+    return without_spans(text, found) if found else text
+
+
 def remove_passages(docs: DataFrame, least_words: int = 50, similarity: float = 0.8) -> DataFrame:
-    """Cut shared passages out of all texts but the first that has them; other columns stay as they are."""
+    """Cut shared passages out of all texts but the first that has them; other columns stay as they are.
+
+    Texts that share an id are told apart by their words.
+    """
     spans = shared_passages(docs, least_words, similarity).groupBy("doc_id").agg(
-        F.collect_list(F.struct("first_word", "end_word")).alias("spans"))
-    cut = F.udf(lambda text, found: without_spans(text, found) if found else text, "string", useArrow=True)
+        F.collect_set(F.struct("first_word", "end_word", "words_print")).alias("spans"))
+    prints = Fingerprints()
+    cut = F.udf(lambda text, found: cut_passages(text, found, prints) if text and found else text, "string", useArrow=True)
     kept = docs.alias("d").join(spans.alias("s"), "doc_id", "left")
     return kept.select(*(
         F.when(F.col("s.spans").isNull(), F.col("d.text")).otherwise(cut("d.text", "s.spans")).alias("text")

@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from fleetlens.llm.passages import shared_passages
+from fleetlens.llm.passages import longest_stretch, remove_passages, shared_passages
 
 
 def prose(rng, n):
@@ -37,3 +38,38 @@ def test_changed_word_in_a_passage_of_earlier_lines(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id bigint, text string")
     found = {(r.doc_id, r.source_id) for r in shared_passages(docs).collect()}
     assert found == {(c * 10 + 9, c * 10 + 8) for c in range(40)}
+
+
+@pytest.mark.parametrize("share, least_found", [(1.0, 1.0), (0.95, 1.0), (0.9, 0.97), (0.85, 0.9)])
+def test_passages_with_replaced_words(spark, share, least_found):
+    rng, rows = random.Random(7), []
+    for case in range(150):
+        passage = prose(rng, 80)
+        other = list(passage)
+        for k in rng.sample(range(80), round(80 * (1 - share))):
+            other[k] = f"new{rng.randrange(5000)}"
+        rows += [(2 * case, prose(rng, 60) + passage + prose(rng, 60)), (2 * case + 1, prose(rng, 90) + other + prose(rng, 90))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id bigint, text string")
+    found = {(r.doc_id, r.source_id): r for r in shared_passages(docs).collect()}
+    assert set(found) <= {(2 * c + 1, 2 * c) for c in range(150)}
+    assert len(found) >= least_found * 150
+    assert all(r.similarity >= 0.8 and r.first_word >= 80 and r.end_word <= 180 for r in found.values())
+
+
+def test_longest_stretch_equals_a_search():
+    rng = np.random.default_rng(3)
+    for size in rng.integers(0, 40, 60):
+        hit = rng.random(size) < 0.7
+        want = max((e - s for s in range(size) for e in range(s + 1, size + 1)
+                    if hit[s] and hit[e - 1] and hit[s:e].mean() >= 0.8 - 1e-9), default=0)
+        start, end = longest_stretch(hit, 0.8)
+        assert end - start == want
+
+
+def test_texts_that_share_an_id_are_cut_apart(spark):
+    rng = random.Random(8)
+    passage, clean = prose(rng, 100), " ".join(prose(rng, 200))
+    rows = [(1, " ".join(passage)), (2, " ".join(prose(rng, 20) + passage)), (2, clean)]
+    left = remove_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).where("doc_id = 2").collect()
+    assert sorted(len(r.text.split()) for r in left) == [20, 200]
+    assert clean in {r.text for r in left}
