@@ -82,7 +82,7 @@ def find_seeds(texts: DataFrame) -> DataFrame:
                  pa.array(np.concatenate([a for a, _ in found]).astype(np.int32)), pa.array(np.concatenate(first))],
                 ["seed", "doc_id", "at", "first"])
 
-    return texts.mapInArrow(find, "seed bigint, doc_id bigint, at int, first boolean")
+    return texts.mapInArrow(find, "seed bigint not null, doc_id bigint not null, at int not null, first boolean not null")
 
 
 def pick_runs(tokens: np.ndarray, shared: np.ndarray, common: np.ndarray,
@@ -120,7 +120,7 @@ def pick_runs(tokens: np.ndarray, shared: np.ndarray, common: np.ndarray,
 
 
 def find_runs(texts: DataFrame, least: int) -> DataFrame:
-    """``run, doc_id, at, gap, first`` of ``doc_id, words, shared, common``, as ``pick_runs`` gives them."""
+    """``run, doc_id, at, gap`` of ``doc_id, words, shared, common``, as ``pick_runs`` gives them."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "words", 1 << 18):
@@ -128,14 +128,11 @@ def find_runs(texts: DataFrame, least: int) -> DataFrame:
                 shared, common = (s.values.to_numpy().view(np.uint64) for s in seeds)
                 tokens = np.frombuffer(text.as_py(), np.uint16).astype(np.uint64)
                 runs, at, gap = pick_runs(tokens, shared, common, least)
-                first = np.zeros(len(runs), bool)
-                first[np.unique(runs, return_index=True)[1]] = True
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(runs.view(np.int64)), pa.array([doc_id.as_py()] * len(runs), pa.int64()),
-                     pa.array(at.astype(np.int32)), pa.array(gap.astype(np.int32)), pa.array(first)],
-                    ["run", "doc_id", "at", "gap", "first"])
+                    [pa.array(runs.view(np.int64)), pa.array(np.full(len(runs), doc_id.as_py(), np.int64)),
+                     pa.array(at.astype(np.int32)), pa.array(gap.astype(np.int32))], ["run", "doc_id", "at", "gap"])
 
-    return texts.mapInArrow(find, "run bigint, doc_id bigint, at int, gap int, first boolean")
+    return texts.mapInArrow(find, "run bigint not null, doc_id bigint not null, at int not null, gap int not null")
 
 
 def seeds_along(at: np.ndarray, gap: np.ndarray, source: np.ndarray,
@@ -299,20 +296,23 @@ def short_words(docs: DataFrame) -> DataFrame:
 
 def chain_seeds(texts: DataFrame, least_words: int) -> DataFrame:
     """``doc_id, source_id`` and the places of chained seeds in both, for passages that may be long enough."""
-    seeds = saved(find_seeds(texts), "seeds")
-    first_at = F.when(F.col("first"), F.col("doc_id"))
+    # Seeds and runs are dealt by their hashes once. Both the search for the first document that
+    # has them and the join with it read that exchange, so they must use the same columns.
+    seeds = find_seeds(texts).repartition("seed")
     shared = (seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), F.min_by("at", first_at).alias("source_at"),
-        (F.count(first_at) > 2).alias("common")).where("source_id < last").drop("last"))
-    found = saved(seeds.drop("first").join(shared, "seed"), "shared-seeds")
+        F.min(F.struct("doc_id", "at")).alias("source"), F.max("doc_id").alias("last"), (F.count_if("first") > 2).alias("common"))
+        .where("source.doc_id < last")
+        .select("seed", F.col("source.doc_id").alias("source_id"), F.col("source.at").alias("source_at"), "common"))
+    found = saved(seeds.join(shared, "seed"), "shared-seeds")
 
     known = (found.groupBy("doc_id").agg(F.collect_set("seed").alias("shared"),
                                          F.collect_set(F.when(F.col("common"), F.col("seed"))).alias("common"))
              .where("size(common) > 0"))
-    runs = saved(find_runs(texts.join(known, "doc_id"), least_words), "runs")
-    first_run = (runs.groupBy("run").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), F.min_by("at", first_at).alias("source_at"),
-        F.min_by("gap", first_at).alias("source_gap")).where("source_id < last").drop("last"))
+    runs = find_runs(texts.join(known, "doc_id"), least_words).repartition("run")
+    first_run = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "at", "gap")).alias("source"), F.max("doc_id").alias("last"))
+                 .where("source.doc_id < last")
+                 .select("run", F.col("source.doc_id").alias("source_id"), F.col("source.at").alias("source_at"),
+                         F.col("source.gap").alias("source_gap")))
     none = F.lit(0).alias("gap"), F.lit(0).alias("source_gap")
     places = ["doc_id", "source_id", "at", "gap", "source_at", "source_gap"]
     both = found.select("*", *none).select(places).unionByName(runs.join(first_run, "run").select(places))
