@@ -243,18 +243,23 @@ def equal_parts(hit: np.ndarray, similarity: float, least: int) -> list[tuple[in
     A part ends where it falls behind a somewhat lower share for good, so words beyond a
     passage don't count. Of each part, the longest stretch with the wanted share is taken.
     """
-    out, start, total, best, end = [], 0, 0.0, 0.0, 0
-    low = similarity - SLACK
-    for k, same in enumerate((*hit.tolist(), None)):
-        total += -np.inf if same is None else 1 - low if same else -low
-        if total < -1e-9:
+    low, out = similarity - SLACK, []
+    edges = (np.flatnonzero(hit[1:] != hit[:-1]) + 1).tolist()
+    start, end, total, best = 0, 0, 0.0, 0.0
+    for at, following in zip([0, *edges], [*edges, len(hit)]):
+        if len(hit) and hit[at]:
+            total += (following - at) * (1 - low)
+            if total >= best - 1e-9:
+                best, end = total, following
+        else:
+            total -= (following - at) * low
+        if total < -1e-9 or following == len(hit):
             if end - start >= least:
-                first, last = longest_stretch(hit[start:end], similarity)
+                share = hit[start:end].mean()
+                first, last = (0, end - start) if share >= similarity else longest_stretch(hit[start:end], similarity)
                 if last - first >= least:
                     out.append((start + first, start + last, float(hit[start + first:start + last].mean())))
-            start, total, best, end = k + 1, 0.0, 0.0, k + 1
-        elif same and total >= best - 1e-9:
-            best, end = total, k + 1
+            start, end, total, best = following, following, 0.0, 0.0
     return out
 
 

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from fleetlens.llm.passages import longest_stretch, remove_passages, shared_passages
+from fleetlens.llm.passages import equal_parts, longest_stretch, remove_passages, shared_passages
 
 
 def prose(rng, n):
@@ -66,6 +66,12 @@ def test_longest_stretch_equals_a_search():
         assert end - start == want
 
 
+def test_parts_end_where_a_passage_ends():
+    hit = np.array([False] * 30 + [True] * 60 + [False] * 40 + [True, False] * 30 + [True] * 50 + [False])
+    assert [p[:2] for p in equal_parts(hit, 0.8, 50)] == [(30, 90), (190, 240)]  # half-equal words before a passage stay out
+    assert equal_parts(hit[:0], 0.8, 50) == equal_parts(hit[:30], 0.8, 50) == []
+
+
 def test_texts_that_share_an_id_are_cut_apart(spark):
     rng = random.Random(8)
     passage, clean = prose(rng, 100), " ".join(prose(rng, 200))
