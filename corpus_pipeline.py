@@ -27,11 +27,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and one row of each id."""
+    """Keep the document with the smallest id of each group of near copies, and one of rows with equal id and text."""
     copies = near_texts.link_texts(docs).where("not kept").select("doc_id").distinct()
-    same_id = Window.partitionBy("doc_id").orderBy("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").select("*", F.row_number().over(same_id).alias("row of id"))
-    return kept.where("doc_id is null or `row of id` = 1").select(docs.columns)
+    same = Window.partitionBy("doc_id", F.md5("text")).orderBy("doc_id")
+    kept = docs.join(copies, "doc_id", "left_anti").select("*", F.row_number().over(same).alias("row of text"))
+    return kept.where("doc_id is null or `row of text` = 1").select(docs.columns)
 
 
 def keep_passages_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
