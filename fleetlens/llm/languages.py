@@ -1,28 +1,35 @@
 """Language identification with character language models.
 
-Each language has an interpolated Kneser-Ney model over the letters of words. Its
-n-grams are counted in all labelled texts by Spark. All models share sorted arrays
-of n-gram hashes with one column of log probabilities for each language. A text
-gets the language whose model needs the fewest bits for a letter; texts that
+Each language has an interpolated Kneser-Ney model over the letters of words. Spark
+counts the n-grams of all texts and derives every probability with aggregations and
+joins; n-grams that no language has taught get theirs from their endings. The most
+frequent n-grams go to every worker as a sorted array of hashes with one column of
+log probabilities for each language; that array has a fixed size. Texts send the few
+n-grams that are not in it to a join with the table of all. No n-gram is left out, so
+a rare language next to a very large one keeps its whole model.
+
+A text gets the language whose model needs the fewest bits for a letter; texts that
 need far more than that language's own texts do are rejected.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.storage import saved
 from fleetlens.llm.text import CACHED_WORDS, Numbers, mix, portions
 
 ORDER = 4  # letters in the longest n-grams
-MOST_GRAMS = 1 << 20  # n-grams that the models keep, the most frequent first
+SHARED_BYTES = 32 << 20  # size of the array of frequent n-grams that every worker gets
 DISCOUNT = 0.75
 REJECT_BEYOND = 6.0  # standard errors above a language's own mean
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -62,7 +69,7 @@ def count_grams(texts: DataFrame, order: int = ORDER) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            by_lang: dict[str, list[str]] = {}
+            by_lang: dict[str | None, list[str]] = {}
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
                 by_lang.setdefault(lang, []).extend(letter_words(text))
             for lang, found in by_lang.items():
@@ -72,129 +79,187 @@ def count_grams(texts: DataFrame, order: int = ORDER) -> DataFrame:
                     continue
                 grams, word = grams_of(list(number), order)
                 _, first, which = np.unique(hashed(grams), return_index=True, return_inverse=True)
-                text = np.ascontiguousarray(grams[first]).view(f"<U{order}").ravel()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(first)), pa.array(text.astype(object), pa.string()),
+                    [pa.array([lang] * len(first), pa.string()), pa.array(as_text(grams[first]), pa.string()),
                      pa.array(np.bincount(which, times[word]).astype(np.int64))], ["lang", "gram", "count"])
 
-    return (texts.select("lang", "text").where("lang is not null and text is not null")
+    return (texts.select("lang", "text").where("text is not null")
             .mapInArrow(count, "lang string, gram string, count bigint")
             .groupBy("lang", "gram").agg(F.sum("count").alias("count")))
 
 
-class LanguageModels:
-    """Kneser-Ney models of all languages in sorted hash arrays."""
+def as_text(grams: np.ndarray) -> np.ndarray:
+    """Rows of characters as strings."""
+    return np.ascontiguousarray(grams).view(f"<U{grams.shape[1]}").ravel().astype(object)
+
+
+def kneser_ney(grams: DataFrame, columns: list[str], order: int = ORDER) -> DataFrame:
+    """Interpolated probabilities of n-grams in several languages.
+
+    ``grams`` has ``gram`` and how often each language has it, one column a
+    language. Returns ``gram`` and the same columns with the probability of the last
+    letter after the others. An n-gram that a language lacks gets its ending's
+    probability, weighted by what the discount leaves for unseen letters.
+    """
+    levels = [grams.select("gram", *columns)]
+    for _ in range(order - 1):  # below the top: in how many different contexts an ending stands
+        levels.append(levels[-1].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(
+            *(F.count_if(F.col(c) > 0).cast("double").alias(c) for c in columns)))
+    letters = levels[-1].where(reduce(Column.__or__, (F.col(c) > 0 for c in columns))).count()
+    lower = None
+    for size, level in enumerate(reversed(levels), 1):
+        level = level.withColumn("context", F.expr(f"substring(gram, 1, {size - 1})"))
+        contexts = level.groupBy("context").agg(
+            *(F.sum(c).alias(f"{c}_total") for c in columns),
+            *(F.count_if(F.col(c) > 0).alias(f"{c}_types") for c in columns))
+        level = level.join(contexts, "context")
+        if lower is not None:
+            endings = lower.select(F.col("gram").alias("ending"), *(F.col(c).alias(f"{c}_ending") for c in columns))
+            level = level.join(endings, F.expr("substring(gram, 2) = ending"))
+
+        def probability(c: str) -> Column:
+            ending = F.lit(1 / (letters + 1)) if lower is None else F.col(f"{c}_ending")
+            spare = DISCOUNT * F.col(f"{c}_types") * ending
+            return F.when(F.col(f"{c}_total") > 0, (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + spare)
+                          / F.col(f"{c}_total")).otherwise(ending)
+
+        lower = level.select("gram", *(probability(c).alias(c) for c in columns))
+    return lower
+
+
+def frequent(model: DataFrame, most: int) -> DataFrame:
+    """The most frequent n-grams of ``gram, seen``, at most ``most``, without sorting them all."""
+    steps = F.floor(8 * F.log2("seen"))
+    sizes = model.groupBy(steps.alias("step")).count().orderBy(F.desc("step")).collect()  # a few hundred rows
+    held, least = 0, None
+    for row in sizes:
+        held += row["count"]
+        if held > most:
+            break
+        least = row.step
+    return model.where(steps >= least if least is not None else F.lit(False))
+
 
-    def __init__(self, counts: pd.DataFrame, order: int = ORDER):
+class FrequentGrams:
+    """Bits for the last letter of frequent n-grams by language, in an array sorted by hash."""
+
+    def __init__(self, grams: list[str], bits: np.ndarray, order: int):
         self.order = order
-        self.languages = sorted(set(counts["lang"]))
-        wide = counts.pivot_table(index="gram", columns="lang", values="count", fill_value=0, aggfunc="sum")
-        text = "".join(g.ljust(order, "\0")[:order] for g in wide.index)
-        grams = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, order)
-        levels = [(grams, wide[self.languages].to_numpy(np.float64))]
-        while levels[-1][0].shape[1] > 1:  # below the top: in how many different contexts an ending stands
-            grams, times = levels[-1]
-            _, first, which = np.unique(hashed(grams[:, 1:]), return_index=True, return_inverse=True)
-            below = np.zeros((len(first), len(self.languages)))
-            np.add.at(below, which, times > 0)
-            levels.append((grams[first, 1:], below))
-        lower = np.full((1, len(self.languages)), 1 / (len(levels[-1][0]) + 1))
-        self.keys, self.log_p, self.contexts, self.log_backoff = [], [], [], []
-        for grams, times in reversed(levels):
-            context, which = np.unique(hashed(grams[:, :-1]), return_inverse=True)
-            total, types = np.zeros((2, len(context), len(self.languages)))
-            np.add.at(total, which, times)
-            np.add.at(types, which, times > 0)
-            backoff = np.where(total > 0, DISCOUNT * types / np.maximum(total, 1), 1.0)
-            ending = lower if grams.shape[1] == 1 else lower[np.searchsorted(self.keys[-1], hashed(grams[:, 1:]))]
-            p = np.maximum(times - DISCOUNT, 0) / np.maximum(total[which], 1) + backoff[which] * ending
-            key = hashed(grams)
-            by_key = np.argsort(key)
-            lower = p[by_key]
-            self.keys.append(key[by_key])
-            self.log_p.append(np.log2(lower).astype(np.float32))
-            self.contexts.append(context)
-            self.log_backoff.append(np.log2(backoff).astype(np.float32))
-        self.unseen = float(np.log2(1 / (len(levels[-1][0]) + 1)))
-        # Bits for a letter of the languages' own texts: mean and spread.
-        own = levels[0][1][by_key] / np.maximum(levels[0][1].sum(0), 1)
-        self.mean = -(own * self.log_p[-1]).sum(0)
-        self.spread = np.sqrt(np.maximum((own * self.log_p[-1] ** 2.0).sum(0) - self.mean ** 2, 1e-6))
-
-    def score_grams(self, grams: np.ndarray) -> np.ndarray:
-        """Log probability of each n-gram's last letter after the others, by language."""
-        out = np.zeros((len(grams), len(self.languages)), np.float32)
-        todo = np.arange(len(grams))
-        for level in range(self.order - 1, -1, -1):
-            part = grams[todo, self.order - 1 - level:]
-            key = hashed(part)
-            at = np.minimum(np.searchsorted(self.keys[level], key), len(self.keys[level]) - 1)
-            seen = self.keys[level][at] == key
-            out[todo[seen]] += self.log_p[level][at[seen]]
-            todo, part = todo[~seen], part[~seen]
-            if not len(todo):
-                return out
-            key = hashed(part[:, :-1])
-            at = np.minimum(np.searchsorted(self.contexts[level], key), len(self.contexts[level]) - 1)
-            known = self.contexts[level][at] == key
-            out[todo[known]] += self.log_backoff[level][at[known]]
-        out[todo] += self.unseen
-        return out
-
-    def score_words(self, words: list[str]) -> np.ndarray:
-        """Bits for each word by language, then its letters; words without a letter count for nothing."""
+        key = hashed(np.frombuffer("".join(grams).encode("utf-32-le"), np.uint32).reshape(-1, order))
+        by_key = np.argsort(key)
+        self.keys, self.bits = key[by_key], bits[by_key].astype(np.float32)
+
+    def score_words(self, words: list[str]) -> tuple[np.ndarray, list[list[str]]]:
+        """Bits for each word by language, then its letters; and each word's n-grams that aren't here.
+
+        Words without a letter count for nothing.
+        """
         grams, word = grams_of(words, self.order)
-        first = np.searchsorted(word, np.arange(len(words)))
-        bits = -np.add.reduceat(self.score_grams(grams), first, axis=0)
         size = np.array([len(w) + 1 if has_letter(w) else 0 for w in words], np.float32)
+        key = hashed(grams)
+        at = np.searchsorted(self.keys, key)
+        known = np.zeros(len(key), bool)
+        inside = at < len(self.keys)
+        known[inside] = self.keys[at[inside]] == key[inside]
+        bits = np.zeros((len(key), self.bits.shape[1]), np.float32)
+        bits[known] = self.bits[at[known]]
+        bits = np.add.reduceat(bits, np.searchsorted(word, np.arange(len(words))), axis=0)
         bits[size == 0] = 0
-        return np.column_stack((bits, size))
+        absent: list[list[str]] = [[] for _ in words]
+        left = ~known & (size[word] > 0)
+        for k, gram in zip(word[left], as_text(grams[left])):
+            absent[k].append(gram)
+        return np.column_stack((bits, size)), absent
 
 
-def identify_languages(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
+def identify_languages(docs: DataFrame, shared_bytes: int = SHARED_BYTES) -> DataFrame:
     """Name the language of whole texts.
 
-    ``learn_from`` has ``lang`` and ``text``; rows without either teach nothing.
-    Returns ``doc_id, lang_pred, score, accepted``, one row for each row of
+    ``docs`` has ``doc_id, text, lang``. Texts with ``lang`` teach that language, and
+    all are named; how a text is named depends on its own ``lang`` only through the
+    models. Returns ``doc_id, lang_pred, score, accepted``, one row for each row of
     ``docs``. ``score`` is the share of the best language among all, each weighted
-    by the probability of a letter. ``accepted`` is false where the text is unlike
-    the language's own texts. Texts that are null or have no letter get ``und``,
-    score 0 and aren't accepted, as does every text if nothing was learned.
+    by the probability of a letter; of equal languages the first by name wins.
+    ``accepted`` is false where the text is unlike the language's own texts. Texts
+    that are null or have no letter get ``und``, score 0 and aren't accepted, as
+    does every text if nothing was learned. ``shared_bytes`` bounds the array of
+    frequent n-grams and doesn't change the result.
     """
-    counts = count_grams(learn_from).orderBy(F.desc("count"), "lang", "gram").limit(MOST_GRAMS).toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast(LanguageModels(counts) if len(counts) else None)
+    counts = saved(count_grams(docs), "letter-grams")
+    languages = sorted(r.lang for r in counts.where("lang is not null").select("lang").distinct().collect())
+    if not languages:
+        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.lit(False).alias("accepted"))
+    columns = [f"n{k}" for k in range(len(languages))]
+    grams = saved(counts.groupBy("gram").agg(F.sum("count").alias("seen"), *(
+        F.sum(F.when(F.col("lang") == name, F.col("count")).otherwise(0)).cast("double").alias(c)
+        for name, c in zip(languages, columns))), "letter-grams-by-language")
+    bits = kneser_ney(grams, columns).select("gram", *((-F.log2(c)).alias(f"{c}_bits") for c in columns))
+    model = saved(grams.join(bits, "gram"), "language-models")
+
+    # Bits for a letter of the languages' own texts: mean and spread.
+    own = model.agg(*(F.sum(F.col(c) * F.pow(f"{c}_bits", F.lit(power))) / F.sum(c)
+                      for power in (1, 2) for c in columns)).first()
+    mean, square = np.array(own).reshape(2, -1)
+    spread = np.sqrt(np.maximum(square - mean ** 2, 1e-6))
+
+    by_language = [f"{c}_bits" for c in columns]
+    top = frequent(model, shared_bytes // (8 + 4 * len(languages))).select("gram", *by_language).toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        FrequentGrams(list(top["gram"]), top[by_language].to_numpy(np.float64), ORDER))
+    return name_languages(_add_bits(docs, shared, model, by_language), languages, mean, spread)
 
-    def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models, number, table = shared.value, Numbers(), None
+
+def _add_bits(docs: DataFrame, shared, model: DataFrame, by_language: list[str]) -> DataFrame:
+    """``doc_id, bits, letters``: bits for each whole text by language."""
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, table, absent = Numbers(), None, []
         for batch in portions(batches):
-            if models is None:
-                best, score, fits = [UNKNOWN] * len(batch), np.zeros(len(batch)), np.zeros(len(batch), bool)
-            else:
-                if len(number) >= CACHED_WORDS:
-                    number, table = Numbers(), None
-                before = len(number)
-                codes = [number.of(letter_words(t)) for t in batch.column("text").to_pylist()]
-                if len(number) > before:
-                    new = models.score_words(list(islice(number, before, None)))
-                    table = new if table is None else np.concatenate((table, new))
-                bits = np.array([table[c].sum(0, np.float64) if len(c) else np.zeros(len(models.languages) + 1)
-                                 for c in codes])
-                best, score, fits = choose(models, bits[:, :-1], bits[:, -1])
+            if len(number) >= CACHED_WORDS:
+                number, table, absent = Numbers(), None, []
+            before = len(number)
+            codes = [number.of(letter_words(t)) for t in batch.column("text").to_pylist()]
+            if len(number) > before:
+                new, left = shared.value.score_words(list(islice(number, before, None)))
+                table = new if table is None else np.concatenate((table, new))
+                absent += left
+            partial = np.array([bool(a) for a in absent], bool)
+            bits, others = np.zeros((len(codes), len(by_language) + 1)), []
+            for row, c in enumerate(codes):
+                left = Counter()
+                if len(c):
+                    bits[row] = table[c].sum(0, np.float64)
+                    for k, times in zip(*np.unique(c[partial[c]], return_counts=True)):
+                        for gram in absent[k]:
+                            left[gram] += int(times)
+                others.append(list(left.items()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(best, pa.string()), pa.array(score, pa.float64()), pa.array(fits)],
-                ["doc_id", "lang_pred", "score", "accepted"])
+                [batch.column("doc_id"), pa.array(list(bits[:, :-1]), pa.list_(pa.float64())), pa.array(bits[:, -1]),
+                 pa.array(others, pa.map_(pa.string(), pa.int64()))], ["doc_id", "bits", "letters", "others"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        identify, "doc_id bigint, lang_pred string, score double, accepted boolean")
+    found = docs.select("doc_id", "text").mapInArrow(
+        score, "doc_id bigint, bits array<double>, letters double, others map<string,bigint>")
+    found = saved(found.withColumn("row", F.monotonically_increasing_id()), "language-bits")
+    others = (found.select("row", F.explode("others").alias("gram", "times")).join(model, "gram")
+              .groupBy("row").agg(F.array(*(F.sum(F.col("times") * F.col(c)) for c in by_language)).alias("more")))
+    return found.join(others, "row", "left").select(
+        "doc_id", "letters", F.when(F.col("more").isNull(), F.col("bits")).otherwise(
+            F.zip_with("bits", "more", lambda a, b: a + b)).alias("bits"))
 
 
-def choose(models: LanguageModels, bits: np.ndarray, letters: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+def name_languages(scored: DataFrame, languages: list[str], mean: np.ndarray, spread: np.ndarray) -> DataFrame:
     """The language with the fewest bits for a letter, its share, and whether the text fits it."""
-    per_letter = bits / np.maximum(letters, 1)[:, None]
-    at, row = per_letter.argmin(1), np.arange(len(bits))
-    least = per_letter[row, at]
-    share = 1 / np.exp2(least[:, None] - per_letter).sum(1)
-    fits = least <= models.mean[at] + REJECT_BEYOND * models.spread[at] / np.sqrt(np.maximum(letters, 1))
-    some = letters > 0
-    names = [models.languages[k] if s else UNKNOWN for k, s in zip(at, some)]
-    return names, np.where(some, share, 0.0), fits & some
+
+    def of_best(values: Iterable) -> Column:
+        return F.element_at(F.array(*map(F.lit, values)), F.col("best"))
+
+    some = F.col("letters") > 0
+    least = F.array_min("per_letter")
+    share = 1 / F.aggregate("per_letter", F.lit(0.0), lambda total, b: total + F.pow(F.lit(2.0), F.col("least") - b))
+    return (scored.withColumn("per_letter", F.transform("bits", lambda b: b / F.greatest("letters", F.lit(1.0))))
+            .withColumn("least", least).withColumn("best", F.array_position("per_letter", F.col("least")).cast("int"))
+            .select("doc_id", F.when(some, of_best(languages)).otherwise(UNKNOWN).alias("lang_pred"),
+                    F.when(some, share).otherwise(0.0).alias("score"),
+                    (some & (F.col("least") <= of_best(mean.tolist()) + REJECT_BEYOND * of_best(spread.tolist())
+                             / F.sqrt(F.greatest("letters", F.lit(1.0))))).alias("accepted")))

@@ -111,8 +111,8 @@ def token_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of each document, learned from the labelled ones that aren't held out."""
-    docs = table(spark, base_dir, "documents")
-    named = languages.identify_languages(docs, docs.where(~held_out()))
+    docs = table(spark, base_dir, "documents").select("doc_id", "text", F.when(~held_out(), F.col("lang")).alias("lang"))
+    named = languages.identify_languages(docs)
     return named.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "accepted")
 
 

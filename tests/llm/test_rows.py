@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -93,17 +94,77 @@ def test_cutting_words():
     assert without_spans("a b", [(0, 2), (1, 2)]) == ""
 
 
+LESSONS = [("en", "the house and the garden of the king")] * 3 + [("de", "das Haus und der Garten des Königs")] * 3
+
+
+def with_lessons(spark, texts, lessons):
+    """Texts to name, numbered from 0, and after them texts whose language is known."""
+    rows = [(k, text, None) for k, text in enumerate(texts)] + [(None, text, lang) for lang, text in lessons]
+    return spark.createDataFrame(rows, "doc_id bigint, text string, lang string").selectExpr(
+        "*", "1 as best", "2 as gram", "3 as n0", "4 as bits")
+
+
 def test_languages(spark):
-    rows = [("en", "the house and the garden of the king")] * 3 + [("de", "das Haus und der Garten des Königs")] * 3
-    learn = spark.createDataFrame([*rows, (None, "x"), ("en", None)], "lang string, text string")
-    texts = ["the king and the house", "der König und das Haus", None, "12 ½ --", ""]
-    got = {r.doc_id: r for r in languages.identify_languages(docs(spark, texts), learn).where("doc_id < 9").collect()}
-    assert [got[k].lang_pred for k in range(5)] == ["en", "de", "und", "und", "und"]
+    texts = ["the king and the house", "der König und das Haus", None, "12 ½ --", "", "the king and the house"]
+    table = with_lessons(spark, texts, [*LESSONS, (None, "x"), ("en", None), ("fr", "12")])
+    got = {r.doc_id: r for r in languages.identify_languages(table).where("doc_id is not null").collect()}
+    assert [got[k].lang_pred for k in range(6)] == ["en", "de", "und", "und", "und", "en"]
     assert all(0 <= r.score <= 1 for r in got.values())
-    nothing = languages.identify_languages(docs(spark, texts), learn.limit(0)).collect()
+    assert languages.identify_languages(table).count() == table.count()
+    assert languages.identify_languages(table.limit(0)).count() == 0
+    nothing = languages.identify_languages(with_lessons(spark, texts, [])).collect()
     assert {r.lang_pred for r in nothing} == {"und"}
 
 
+def test_language_models_equal_a_plain_version(spark):
+    texts = ["the king", "Gärten", "zzz 12 qed", "日本 the 日本", "a" * 500]
+    counts = {}
+    for lang, text in LESSONS:
+        for word in languages.letter_words(text):
+            padded = "   " + word + " "
+            for k in range(len(padded) - 3):
+                by_gram = counts.setdefault(lang, {})
+                by_gram[padded[k:k + 4]] = by_gram.get(padded[k:k + 4], 0) + 1
+    levels = {lang: [by_gram] for lang, by_gram in counts.items()}
+    for below in levels.values():
+        for _ in range(3):
+            endings = {}
+            for gram in below[-1]:
+                endings[gram[1:]] = endings.get(gram[1:], 0) + 1
+            below.append(endings)
+    letters = len({g for below in levels.values() for g in below[-1]})
+
+    def probability(lang, gram):
+        if not gram:
+            return 1 / (letters + 1)
+        after = {g: n for g, n in levels[lang][4 - len(gram)].items() if g[:-1] == gram[:-1]}
+        ending = probability(lang, gram[1:])
+        if not after:
+            return ending
+        return (max(after.get(gram, 0) - 0.75, 0) + 0.75 * len(after) * ending) / sum(after.values())
+
+    def bits(lang, text):
+        padded = ["   " + word + " " for word in languages.letter_words(text)]
+        grams = [p[k:k + 4] for p in padded for k in range(len(p) - 3)]
+        return -sum(np.log2(probability(lang, g)) for g in grams) / len(grams)
+
+    for shared_bytes in (1 << 20, 400, 0):  # all n-grams are shared, a few, none
+        got = languages.identify_languages(with_lessons(spark, texts, LESSONS), shared_bytes)
+        rows = {r.doc_id: r for r in got.where("doc_id is not null").collect()}
+        for k, text in enumerate(texts):
+            each = {lang: bits(lang, text) for lang in ("de", "en")}
+            best = min(each, key=each.get)
+            assert rows[k].lang_pred == best
+            assert rows[k].score == pytest.approx(1 / sum(2 ** (each[best] - b) for b in each.values()), rel=1e-4)
+
+
+def test_rare_language_next_to_a_large_one(spark):
+    many = [("en", f"the {a}{b}{c} house") for a in "bcdfghklm" for b in "aeiou" for c in "nprstvwz"]
+    table = with_lessons(spark, ["talo ja puutarha"], [*many, ("fi", "kuninkaan talo ja puutarha")])
+    for shared_bytes in (1 << 20, 200):
+        assert languages.identify_languages(table, shared_bytes).where("doc_id = 0").first().lang_pred == "fi"
+
+
 def test_lexicon_automaton_equals_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
