@@ -22,7 +22,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.storage import saved
@@ -105,14 +105,13 @@ def kneser_ney(grams: DataFrame, columns: list[str], order: int = ORDER) -> Data
     for _ in range(order - 1):  # below the top: in how many different contexts an ending stands
         levels.append(levels[-1].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(
             *(F.count_if(F.col(c) > 0).cast("double").alias(c) for c in columns)))
-    letters = levels[-1].where(reduce(Column.__or__, (F.col(c) > 0 for c in columns))).count()
+    taught = grams.where(reduce(Column.__or__, (F.col(c) > 0 for c in columns)))
+    letters = taught.select(F.expr("right(gram, 1)")).distinct().count()
     lower = None
     for size, level in enumerate(reversed(levels), 1):
-        level = level.withColumn("context", F.expr(f"substring(gram, 1, {size - 1})"))
-        contexts = level.groupBy("context").agg(
-            *(F.sum(c).alias(f"{c}_total") for c in columns),
-            *(F.count_if(F.col(c) > 0).alias(f"{c}_types") for c in columns))
-        level = level.join(contexts, "context")
+        context = Window.partitionBy(F.expr(f"substring(gram, 1, {size - 1})"))  # as many rows as letters, at most
+        level = level.select("*", *(F.sum(c).over(context).alias(f"{c}_total") for c in columns),
+                             *(F.count_if(F.col(c) > 0).over(context).alias(f"{c}_types") for c in columns))
         if lower is not None:
             endings = lower.select(F.col("gram").alias("ending"), *(F.col(c).alias(f"{c}_ending") for c in columns))
             level = level.join(endings, F.expr("substring(gram, 2) = ending"))
