@@ -8,8 +8,13 @@ cast. Duplicate keys keep the last value.
 
 from __future__ import annotations
 
+import json
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -58,10 +63,50 @@ def is_nonempty_object_text(text: Column) -> Column:
     return F.coalesce(F.size(F.json_object_keys(text)) > 0, F.lit(False))
 
 
+MOST_DIGITS = 38  # longer numbers are compared as doubles
+
+
+def _write(value: object) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k)}:{_write(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_write, value)) + "]"
+    if isinstance(value, Decimal):
+        short = abs(value.adjusted()) < MOST_DIGITS and abs(value.as_tuple().exponent) < MOST_DIGITS
+        return format(value, "f") if short else str(value)
+    return json.dumps(value)
+
+
+def _not_json(text: str) -> None:
+    raise ValueError(text)
+
+
+def rewrite_json(text: str | None) -> str | None:
+    """JSON text with each key once, the last value winning, and numbers without exponents; null if it isn't JSON."""
+    try:
+        return text and _write(json.loads(text, parse_int=Decimal, parse_float=Decimal, parse_constant=_not_json))
+    except (ValueError, ArithmeticError, RecursionError):
+        return None
+
+
+@F.pandas_udf(StringType())
+def _rewritten(texts: pd.Series) -> pd.Series:
+    return texts.map(rewrite_json, na_action="ignore")
+
+
+def with_single_keys(text: Column, also: Column | None = None) -> Column:
+    """JSON text that a VARIANT can hold: documents with repeated keys, or those in ``also``, are rewritten.
+
+    Only these pass through Python; all others stay as they are.
+    """
+    odd = F.try_parse_json(text).isNull()
+    return F.coalesce(_rewritten(F.when(odd if also is None else odd | also, text)), text)
+
+
 def canonical_json(text: Column) -> Column:
-    """Canonical JSON text (sorted keys, normalised numbers) for equality tests.
+    """Canonical JSON text for equality tests: sorted keys, the last of repeated keys, one spelling for each number.
 
-    Falls back to the raw text when the value cannot be held as a VARIANT
-    (for example an object with duplicate keys).
+    Text that isn't JSON stands for itself.
     """
-    return F.coalesce(F.try_parse_json(text).cast("string"), text)
+    exponent = text.rlike("[0-9][eE][-+]?[0-9]")
+    return F.coalesce(F.try_parse_json(with_single_keys(text, exponent)).cast("string"), text)

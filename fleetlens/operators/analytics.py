@@ -165,11 +165,12 @@ def history_requests(api_calls: DataFrame) -> DataFrame:
 def with_fetched_at_text(doc: F.Column, fetched_at: F.Column) -> F.Column:
     """The JSON object ``doc`` with top-level key fetched_at set to the formatted time.
 
-    A fetched_at that the document already holds goes first. A NULL time is
-    written as JSON null.
+    A fetched_at that the document already holds is taken out; if the document
+    repeats keys further inside it stays, and the one set here, the last, wins. A
+    NULL time is written as JSON null.
     """
-    doc = F.when(F.array_contains(F.json_object_keys(doc), "fetched_at"), F.to_json(F.map_filter(
-        F.from_json(doc, "map<string,variant>"), lambda key, _: key != "fetched_at"))).otherwise(doc)
+    without = F.to_json(F.map_filter(F.from_json(doc, "map<string,variant>"), lambda key, _: key != "fetched_at"))
+    doc = F.coalesce(F.when(F.array_contains(F.json_object_keys(doc), "fetched_at"), without), doc)
     value = F.when(fetched_at.isNull(), F.lit("null")).otherwise(
         F.concat(F.lit('"'), utc_text(fetched_at), F.lit('"')))
     member = F.concat(F.lit('"fetched_at":'), value)

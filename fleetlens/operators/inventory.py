@@ -183,7 +183,7 @@ def credentials_in_use(credentials: DataFrame, discovery: DataFrame, monitors: D
 
 def credential_record(mask_password: bool = True) -> Column:
     """JSON record of a credential row with credentialconfig nested (password masked)."""
-    cfg = F.from_json(F.col("credentialconfig"), "map<string,variant>")
+    cfg = F.from_json(jf.with_single_keys(F.col("credentialconfig")), "map<string,variant>")
     if mask_password:
         cfg = F.transform_values(cfg, lambda k, v: F.when(k == F.lit("password"),
                                                           F.parse_json(F.lit(f'"{MASK}"'))).otherwise(v))

@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from fleetlens.functions.ipaddr import ip_family
-from fleetlens.operators import analytics, replies
+from fleetlens.operators import analytics, inventory, replies
 
 
 def test_every_address_form(spark):
@@ -39,3 +39,32 @@ def test_history_sets_fetched_at_once(spark):
     keys = [[k for k, _ in json.loads(r.system_info, object_pairs_hook=list)] for r in got]
     assert [sorted(k) for k in keys] == [["a", "b", "fetched_at"], ["a", "fetched_at"], ["fetched_at"], ["fetched_at"]]
     assert json.loads(got[0].system_info)["b"] == {"c": [1, "x"]} and json.loads(got[0].system_info)["a"] == 1.5
+
+
+def test_history_of_documents_with_repeated_keys_inside(spark):
+    rows = [(1, 7, '{"fetched_at":"old","b":{"x":1,"x":2}}', 0)]
+    samples = spark.createDataFrame(rows, "id bigint, monitor_id bigint, system_info string, fetched_at bigint")
+    got = analytics.monitor_history(samples, samples.select("monitor_id")).first()
+    assert json.loads(got.system_info) == {"fetched_at": "1970-01-01 00:00:00", "b": {"x": 2}}
+
+
+def test_credential_configs_keep_other_keys(spark):
+    # Credentials made up for the test.
+    configs = ['{"username":"u","password":"secret","more":{"a":1,"a":"2"},"n":1.50}', '{"password":"secret","password":"s2"}',
+               '{"username":"u","tags":["x"]}']
+    rows = [(k, f"p{k}", c) for k, c in enumerate(configs)]
+    table = spark.createDataFrame(rows, "id bigint, credential_profile_name string, credentialconfig string")
+    records = {r.id: json.loads(r.record) for r in inventory.list_credential_profiles(table).collect()}
+    mask = inventory.MASK
+    assert [records[k]["credentialconfig"] for k in range(3)] == [
+        {"username": "u", "password": mask, "more": {"a": "2"}, "n": 1.5}, {"password": mask}, {"username": "u", "tags": ["x"]}]
+
+
+def test_documents_are_compared_as_json_values(spark):
+    groups = [['{"a":100,"b":1}', '{"b":1.0,"a":1e2}', '{"a":1,"a":100.00,"b":10E-1}'], ['{"a":2}', '{"a":1,"a":2}'],
+              ['{"a":"1e2"}'], ['{"a":"100"}'], ['{"a":[1,2]}', '{"a" : [1, 2]}'], ['{"a":[2,1]}'], ["not json"], ["1e"],
+              ['{"a":1e60}', '{"a":10e59}'], ['{"a":1.5e-7}', '{"a":0.00000015}'], ['{"a":"\\u00e9"}', '{"a":"é"}']]
+    rows = [(10 * g + k, 7, text, 0) for g, texts in enumerate(groups) for k, text in enumerate(texts)]
+    samples = spark.createDataFrame(rows, "id bigint, monitor_id bigint, system_info string, fetched_at bigint")
+    got = {(r.min_id, r.max_id, r.copies) for r in analytics.duplicate_samples(samples).collect()}
+    assert got == {(10 * g, 10 * g + len(t) - 1, len(t)) for g, t in enumerate(groups) if len(t) > 1}
