@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fleetlens.llm.storage import saved
+from fleetlens.llm.storage import saved, set_aside
 from fleetlens.llm.text import without_spans, words
 
+ADDED = {"n_words", "spans", "items"}  # columns that a search adds
 WINDOW = 10  # words that must stand together
 BLOCK_BYTES = 1 << 20  # item text in one automaton, which every worker holds
 FOUND = "n_words bigint, spans array<struct<first_word:bigint,end_word:bigint>>, items array<bigint>"
@@ -128,7 +129,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     have no words. Benchmarks above ``block_bytes`` are searched for in blocks of
     items, one pass over the texts for each, so workers never hold all of it.
     """
-    names = {"n_words", "spans", "items"} & set(docs.columns)
+    names = ADDED & set(map(str.lower, docs.columns))
     if names:
         raise ValueError(f"docs has columns named {sorted(names)}")
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("text is not null")
@@ -188,8 +189,9 @@ def remove_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     Other columns stay as they are.
     """
     cut = F.udf(lambda text, spans: without_spans(text, spans) if spans else text, "string", useArrow=True)
+    docs, own_columns = set_aside(docs, ADDED)
     found = find_items(docs, benchmark, window)
     hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s.end_word - s.first_word)
     return (found.where(hit <= most_coverage * F.col("n_words"))
             .withColumn("text", F.when(F.size("spans") > 0, cut("text", "spans")).otherwise(F.col("text")))
-            .select(docs.columns))
+            .select(own_columns))

@@ -1,8 +1,9 @@
-"""Intermediate tables in the shared folder of the session."""
+"""Intermediate tables in the shared folder of the session, and tables with columns of their own."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fleetlens.session import output_dir
 
@@ -16,3 +17,9 @@ def saved(table: DataFrame, name: str) -> DataFrame:
     path = output_dir(table.sparkSession, name)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def set_aside(table: DataFrame, added: set[str]) -> tuple[DataFrame, list[Column]]:
+    """Rename columns that clash with those that an operator adds; the list gives the table's own columns back."""
+    other = {c: f"{c} of the table" for c in table.columns if c.lower() in added}
+    return table.withColumnsRenamed(other), [F.col(f"`{other.get(c, c)}`").alias(c) for c in table.columns]

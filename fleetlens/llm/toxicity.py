@@ -30,6 +30,7 @@ INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum",
 REPORTING = {b"said", b"says", b"called", b"quote", b"quoted", b"wrote", b"word", b"words", b"term"}
 QUOTES = {b'"', "“".encode(), "”".encode(), "«".encode(), "»".encode(), "„".encode()}
 
+ADDED = {"toxic_score", "toxic_terms"}  # columns that scoring adds
 LABELLED_ROWS = 20_000  # labelled texts that the lexicon is fitted on, at most
 MOST_TERMS = 1_000
 LEAST_EVIDENCE = 25.0  # log-likelihood ratio that makes a word a term
@@ -242,7 +243,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     gives a bounded number of rows. Returns ``docs`` with ``toxic_score`` (0 to 1) and ``toxic_terms``.
     Null and empty texts have no terms and the score of a text without any.
     """
-    names = {"toxic_score", "toxic_terms"} & set(docs.columns)
+    names = ADDED & set(map(str.lower, docs.columns))
     if names:
         raise ValueError(f"docs has columns named {sorted(names)}")
     shared = docs.sparkSession.sparkContext.broadcast(learn_lexicon(labelled))
