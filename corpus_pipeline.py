@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm import contamination, near_texts, passages, pieces, queries, toxicity
-from fleetlens.llm.storage import saved
+from fleetlens.llm.storage import saved, set_aside
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -22,8 +22,9 @@ def _measured(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose toxicity score is below the threshold."""
     labelled = toxicity.labelled_sample(docs, queries.table(spark, sf_dir, "labels"))
+    docs, own_columns = set_aside(docs, toxicity.ADDED)
     return toxicity.score_toxicity(docs, labelled).where(
-        F.col("toxic_score") < queries.TOXIC_FROM).select(docs.columns)
+        F.col("toxic_score") < queries.TOXIC_FROM).select(own_columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
