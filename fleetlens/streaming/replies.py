@@ -71,8 +71,8 @@ def judge_available(spark: SparkSession, replies_source: str, requests_source: s
     """
     judged_root, held_root, late_root, corrected_root = (
         os.path.join(root, n) for n in ("judged", "held", "late", "corrected"))
-    replies = rp.decode_rows(read_stream(spark, "replies", replies_source, max_files_per_trigger=1))
-    requests = read_stream(spark, "requests", requests_source, max_files_per_trigger=1)
+    replies = rp.decode_rows(read_stream(spark, "replies", replies_source))
+    requests = read_stream(spark, "requests", requests_source)
     arrivals = replies.select(F.struct("*").alias("reply")).unionByName(
         requests.select(F.struct("*").alias("request")), allowMissingColumns=True)
     no_seq, no_id = F.lit(None).cast("bigint"), F.lit(None).cast("string")

@@ -112,3 +112,16 @@ def test_streams_equal_batch(spark, scratch, data_root, size):
     got = live.discovery_outcomes_stream(spark, src["requests"], src["replies"], reach, os.path.join(scratch, "d"))
     want = discovery.discovery_outcomes(reqs, reps, reach).drop("result")
     assert rows(got, want.columns) == rows(want, want.columns)
+
+
+@pytest.mark.parametrize("job", ["correlate", "discovery", "ingest"])
+def test_a_backlog_is_judged_in_one_micro_batch(spark, scratch, job):
+    root = os.path.join(scratch, "out")
+    for k in range(3):
+        reqs = add(spark, scratch, "requests", [(f"r{k}", "discovery", None, k, T + k)])
+        reps = add(spark, scratch, "replies", [reply(k, f"r{k}", T + k + 1, "discovery")])
+    got = {"correlate": lambda: live.correlate_stream(spark, reps, reqs, root),
+           "discovery": lambda: live.discovery_outcomes_stream(spark, reqs, reps, None, root),
+           "ingest": lambda: live.ingest_replies_stream(spark, reps, reqs, root)}[job]()
+    assert got.count() == 3
+    assert [r.batch for r in spark.read.parquet(os.path.join(root, "judged")).select("batch").distinct().collect()] == [0]
