@@ -92,12 +92,13 @@ def judge_available(spark: SparkSession, replies_source: str, requests_source: s
                    F.when(F.col("reply").isNotNull(), "reply").otherwise("request"))
         arrived = batch.select("reply", "request", at.alias("at"), key.alias("key"), F.lit(False).alias("settled"))
         write_batch(arrived.where(F.col("at") < passed).select("reply", "request"), late_root, batch_id)
-        rows = arrived.where(F.col("at") >= passed).dropDuplicates(["key"])
-        if held:
-            rows = held.unionByName(rows.join(held.select("key"), "key", "left_anti"))
+
+        def rows(wanted: Column) -> DataFrame:
+            new = arrived.where((F.col("at") >= passed) & wanted).dropDuplicates(["key"])
+            return held.where(wanted).unionByName(new.join(held.select("key"), "key", "left_anti")) if held else new
 
         def side(name: str) -> DataFrame:
-            wanted = rows.where(F.col(name).isNotNull())
+            wanted = rows(F.col(name).isNotNull())
             return (wanted.where("not settled") if name == judged_side else wanted).select(f"{name}.*")
 
         write_batch(judge(side("reply"), side("request"), mark), judged_root, batch_id)
@@ -105,7 +106,7 @@ def judge_available(spark: SparkSession, replies_source: str, requests_source: s
         if deliver:
             deliver(settled.drop("settled"), batch_id)
         done = settled.select(judged_key.alias("key")).distinct().withColumn("done", F.lit(True))
-        still = rows.where(F.col("at") + window_ms >= mark).join(done, "key", "left")
+        still = rows(F.col("at") + window_ms >= mark).join(done, "key", "left")
         still = still.withColumn("settled", F.col("settled") | F.col("done").isNotNull()).drop("done")
         write_batch(still, held_root, batch_id)
         batch.unpersist()
