@@ -68,3 +68,10 @@ def test_documents_are_compared_as_json_values(spark):
     samples = spark.createDataFrame(rows, "id bigint, monitor_id bigint, system_info string, fetched_at bigint")
     got = {(r.min_id, r.max_id, r.copies) for r in analytics.duplicate_samples(samples).collect()}
     assert got == {(10 * g, 10 * g + len(t) - 1, len(t)) for g, t in enumerate(groups) if len(t) > 1}
+
+
+def test_a_sample_is_parsed_once_for_all_metric_checks(spark):
+    docs = spark.createDataFrame([('{"SystemCPUPercent":"x","SystemThreads":1.5,"SystemDiskFreePercent":null}',), (None,)], "doc string")
+    failures = docs.select(replies.metric_cast_failures(F.col("doc")).alias("f"))
+    assert [r.f for r in failures.collect()] == [["SystemCPUPercent", "SystemThreads"], []]
+    assert failures._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
