@@ -42,10 +42,13 @@ def enforce_sample_contract(samples: DataFrame) -> DataFrame:
     return checked.withColumn("accepted", F.size("reasons") == 0)
 
 
-def split_samples(checked: DataFrame, accepted_path: str, rejected_path: str) -> None:
-    """Write accepted and rejected samples to separate folders (together: the input)."""
-    checked.filter("accepted").drop("reasons").write.mode("overwrite").parquet(accepted_path)
-    checked.filter(~F.col("accepted")).write.mode("overwrite").parquet(rejected_path)
+def split_samples(checked: DataFrame, root: str) -> None:
+    """Write accepted and rejected samples to the folders ``accepted=true`` and ``accepted=false`` (together: the input).
+
+    Both are written in one pass, so each sample is checked once.
+    """
+    (checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("accepted")
+     .parquet(root))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

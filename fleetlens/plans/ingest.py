@@ -39,12 +39,9 @@ def enforce_sample_contract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Check every stored sample, write accepted and rejected rows apart, return the verdicts."""
     out = output_dir(spark, "enforce_sample_contract")
     checked = sm.enforce_sample_contract(table(spark, base_dir, "systemdata"))
-    accepted, rejected = os.path.join(out, "accepted"), os.path.join(out, "rejected")
-    sm.split_samples(checked, accepted, rejected)
-    acc = spark.read.parquet(accepted).select("id", F.lit(True).alias("accepted"),
-                                              F.array().cast("array<string>").alias("reasons"))
-    rej = spark.read.parquet(rejected).select("id", "accepted", "reasons")
-    return acc.unionByName(rej)
+    sm.split_samples(checked, out)
+    return (spark.read.schema("id bigint, reasons array<string>, accepted boolean").parquet(out)
+            .select("id", "accepted", "reasons"))
 
 
 def ingest_batch(spark: SparkSession, replies: DataFrame, requests: DataFrame, root: str, batch: str = "replies",

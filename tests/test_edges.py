@@ -1,11 +1,15 @@
 """Edge forms of addresses, messages and documents, with expected values written by hand."""
 
 import json
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.functions.ipaddr import ip_family
 from fleetlens.operators import analytics, inventory, replies
+from fleetlens.operators.samples import enforce_sample_contract, split_samples
+from tests.conftest import SAMPLE_SCHEMA, samples_df
 
 
 def test_every_address_form(spark):
@@ -75,3 +79,12 @@ def test_a_sample_is_parsed_once_for_all_metric_checks(spark):
     failures = docs.select(replies.metric_cast_failures(F.col("doc")).alias("f"))
     assert [r.f for r in failures.collect()] == [["SystemCPUPercent", "SystemThreads"], []]
     assert failures._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+@pytest.mark.parametrize("rows", [[(1, 7, '{"a":1}', 5), (2, 7, "[]", 5), (3, 7, '{"SystemThreads":"x"}', None)], []])
+def test_accepted_and_rejected_samples_are_the_input(spark, scratch, rows):
+    root = os.path.join(scratch, "out")
+    split_samples(enforce_sample_contract(samples_df(spark, rows)), root)
+    written = spark.read.schema(f"{SAMPLE_SCHEMA}, accepted boolean").parquet(root)
+    assert sorted(map(tuple, written.drop("accepted").collect())) == rows
+    assert [r.id for r in written.where("accepted").collect()] == [r[0] for r in rows[:1]]
