@@ -11,8 +11,10 @@ only decide what is looked up where; counts are exact.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute
@@ -25,7 +27,8 @@ from fleetlens.llm.text import portions
 FREQUENT = 20_000  # pre-tokens in the table that all workers get
 TRACKED = 50_000  # counters of a sketch
 FAN_IN = 64  # groups of tasks whose sketches are merged first
-CACHED = 1 << 19  # pre-tokens that a worker keeps
+CACHED = 1 << 18  # pre-tokens that a worker keeps
+AT_ONCE = 1024  # pre-tokens encoded in one call; each takes far more memory than its length
 BLANKS = "[ \\n]+"
 
 
@@ -52,9 +55,8 @@ class PretokenLengths(dict):
             self.clear()
         if not self:
             self.update(self.frequent)
-        new = [p for p in pretokens if p not in self]
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.update(zip(new, map(len, encoded)))
+        for new in batched([p for p in pretokens if p not in self], AT_ONCE):
+            self.update(zip(new, map(len, self.tokenizer.encode_batch_fast(list(new), add_special_tokens=False))))
 
 
 def whole_text_tokenizer(definition: str) -> Tokenizer:
@@ -73,13 +75,15 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, frequent: int = FREQUENT)
     n_tokens``, one row for each row of ``docs``; null and empty texts have 0 of both.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = file.read()
+        tokenizer = whole_text_tokenizer(file.read())
     top = frequent_pretokens(docs, frequent) if frequent else []
-    lengths = map(len, whole_text_tokenizer(definition).encode_batch_fast(top, add_special_tokens=False))
-    shared = docs.sparkSession.sparkContext.broadcast((definition, dict(zip(top, lengths))))
+    lengths = map(len, tokenizer.encode_batch_fast(top, add_special_tokens=False))
+    # A worker keeps the broadcast object, and with it what it has encoded, from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast(PretokenLengths(tokenizer, dict(zip(top, lengths))))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = PretokenLengths(whole_text_tokenizer(shared.value[0]), shared.value[1])
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; each thread would hold memory
+        known = shared.value
         split = re.compile(BLANKS).split
         for batch in portions(batches):
             texts = [split(t) if t else [] for t in batch.column("text").to_pylist()]

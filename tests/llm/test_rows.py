@@ -41,6 +41,23 @@ def test_token_counts_equal_the_library(spark):
             assert row.n_bytes == len(text.encode())
 
 
+def test_new_pretokens_are_encoded_in_small_groups():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        library, sizes = token_counts.whole_text_tokenizer(file.read()), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return library.encode_batch_fast(texts, **options)
+
+    known = token_counts.PretokenLengths(Counted(), {"the": 1})
+    pretokens = {f"word{k}" for k in range(5000)}
+    known.add(pretokens)
+    assert sum(sizes) == 5000 and max(sizes) <= 1024
+    assert all(known[p] == len(library.encode(p, add_special_tokens=False)) for p in pretokens)
+
+
 def test_license_regions():
     template = licenses.Template("t", "give <<beginOptional>>me <<endOptional>>the <<var;name=x;words=1-2>> back")
     assert template.end_of_match(words("Give the old book back, now"), 0) == 5
