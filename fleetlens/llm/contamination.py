@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetlens.llm.storage import saved, set_aside
-from fleetlens.llm.text import without_spans, words
+from fleetlens.llm.text import portions, without_spans, words
 
 ADDED = {"n_words", "spans", "items"}  # columns that a search adds
 WINDOW = 10  # words that must stand together
@@ -129,6 +129,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     have no words. Benchmarks above ``block_bytes`` are searched for in blocks of
     items, one pass over the texts for each, so workers never hold all of it.
     """
+    return _search(docs, benchmark, window, block_bytes, cut=False)
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int, cut: bool) -> DataFrame:
+    """What ``find_items`` returns; ``cut`` takes the words found out of the texts."""
     names = ADDED & set(map(str.lower, docs.columns))
     if names:
         raise ValueError(f"docs has columns named {sorted(names)}")
@@ -141,28 +146,35 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                               "items": F.expr("cast(array() as array<bigint>)")})
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        found = _add_block(found, chosen, window)
         if block + 1 < blocks:
-            found = saved(found, "benchmark-blocks")
-    return found
+            found = saved(_add_block(found, chosen, window), "benchmark-blocks")
+    return _add_block(found, chosen, window, cut=True) if cut else _add_block(found, chosen, window)
 
 
-def _add_block(found: DataFrame, chosen: list[Row], window: int) -> DataFrame:
-    """One pass over the texts with the automaton of one block of items."""
+def _add_block(found: DataFrame, chosen: list[Row], window: int, cut: bool = False) -> DataFrame:
+    """One pass over the texts with the automaton of one block of items.
+
+    The last pass can ``cut`` what all have found. A step of its own for that would
+    run beside this one, and double the Python workers of an executor.
+    """
     held = found.sparkSession.sparkContext.broadcast([(r.item_id, r.text) for r in chosen])
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = ItemAutomaton(((k, words(t)) for k, t in held.value), window)
-        for batch in batches:
+        for batch in portions(batches):
             old = batch.select(["spans", "items"]).to_pylist()
-            counts, spans, items = [], [], []
+            counts, spans, items, texts = [], [], [], []
             for value, before in zip(batch.column("text"), old):
-                text = words(value.as_py())
-                new, keys = automaton.find(text)
-                counts.append(len(text))
-                spans.append(merged([(s["first_word"], s["end_word"]) for s in before["spans"]] + new))
+                text = value.as_py()
+                tokens = words(text)
+                new, keys = automaton.find(tokens)
+                runs = merged([(s["first_word"], s["end_word"]) for s in before["spans"]] + new)
+                counts.append(len(tokens))
+                spans.append(runs)
                 items.append(sorted((keys - {None}).union(before["items"])))
-            at = {"n_words": counts, "spans": spans, "items": items}
+                if cut:
+                    texts.append(without_spans(text, [(r["first_word"], r["end_word"]) for r in runs]) if runs else text)
+            at = {"n_words": counts, "spans": spans, "items": items} | ({"text": texts} if cut else {})
             yield pa.RecordBatch.from_arrays(
                 [pa.array(at[f.name], f.type) if f.name in at else batch.column(f.name) for f in batch.schema],
                 schema=batch.schema)
@@ -182,16 +194,13 @@ def merged(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
 
 
 def remove_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-                 most_coverage: float = 0.5) -> DataFrame:
+                 most_coverage: float = 0.5, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Cut benchmark passages out of texts; drop texts that are mostly benchmark.
 
     A text goes if more than ``most_coverage`` of its words are inside windows.
     Other columns stay as they are.
     """
-    cut = F.udf(lambda text, spans: without_spans(text, spans) if spans else text, "string", useArrow=True)
     docs, own_columns = set_aside(docs, ADDED)
-    found = find_items(docs, benchmark, window)
+    found = _search(docs, benchmark, window, block_bytes, cut=True)
     hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s.end_word - s.first_word)
-    return (found.where(hit <= most_coverage * F.col("n_words"))
-            .withColumn("text", F.when(F.size("spans") > 0, cut("text", "spans")).otherwise(F.col("text")))
-            .select(own_columns))
+    return found.where(hit <= most_coverage * F.col("n_words")).select(own_columns)

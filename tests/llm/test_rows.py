@@ -106,6 +106,18 @@ def test_copies_of_a_benchmark_item_are_searched_once(spark, monkeypatch):
     assert sizes == [2]
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 10])
+def test_benchmark_items_are_cut_in_the_pass_that_finds_them(spark, block_bytes):
+    benchmark = spark.createDataFrame([(1, "a b c d"), (2, "e f g h"), (3, "i j k l")], "item_id bigint, text string")
+    texts = ["One a b c d two, three four e f g h five six i j k l. seven eight nine ten eleven twelve", "x a b c d", None, "", "clean text"]
+    left = contamination.remove_items(docs(spark, texts), benchmark, 4, block_bytes=block_bytes)
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") + plan.count("ArrowEvalPython") == 1  # each would take a worker of its own
+    assert {(r.doc_id, r.text, r.n_words) for r in left.collect()} == {
+        (0, "One two, three four five six seven eight nine ten eleven twelve", "clash"), (2, None, "clash"),
+        (3, "", "clash"), (4, "clean text", "clash"), (None, "no id", None)}
+
+
 def test_cutting_words():
     assert without_spans("Ünd so, weiter und so fort.", [(1, 3)]) == "Ünd und so fort."
     assert without_spans("a b", [(0, 2), (1, 2)]) == ""
